@@ -57,8 +57,8 @@ def ordered_neighbours(
         }
     )
     firsts = inner.where(F.col(pos) == 1).select(F.col(b), F.col(value).alias("__first"))
-    lasts = inner.where(F.col(pos) == F.col(cnt)).select(F.col(b), F.col(value).alias("__last"))
-    edges = firsts.join(lasts, firsts[b].eqNullSafe(lasts[b])).drop(lasts[b])
+    lasts = inner.where(F.col(pos) == F.col(cnt)).select(F.col(b).alias("__b2"), F.col(value).alias("__last"))
+    edges = firsts.join(lasts, F.col(b).eqNullSafe(F.col("__b2"))).drop("__b2")
     # One row per bucket: a global window here is over the buckets only.
     ew = Window.orderBy(F.col(b).asc_nulls_first())
     edges = edges.select(
@@ -70,7 +70,8 @@ def ordered_neighbours(
     )
     # The edge table has one row per bucket; adaptive execution broadcasts it
     # when its measured size is small and shuffles it otherwise.
-    joined = inner.join(edges, inner[b].eqNullSafe(edges[b]), "left").drop(edges[b])
+    edges = edges.withColumnRenamed(b, "__eb")
+    joined = inner.join(edges, F.col(b).eqNullSafe(F.col("__eb")), "left").drop("__eb")
     prev_v = (
         F.when(F.col(pos) > 1, F.col("__lag"))
         .when(F.col("__has_before"), F.col("__before"))

@@ -128,11 +128,15 @@ class SalesMergeStore:
     def merge(self, valid_batch: DataFrame, label: str) -> None:
         """Merge one batch of valid sales; replaying the same batch changes nothing."""
         batch = _blocked(valid_batch, self.block_size)
-        touched = batch.select(BLOCK).distinct()
-        stored = self.table().join(touched, BLOCK, "left_semi")
-        old_survivors = stored.select(*sales.VALID_COLUMNS, BLOCK).dropDuplicates()
-        merged = keep_latest(old_survivors.unionByName(batch.select(*sales.VALID_COLUMNS, BLOCK)), ["txn_id"],
-                             sales.SURVIVOR_ORDER)
+        # Block ids of one batch: a handful of small integers.
+        touched = [r[0] for r in batch.select(BLOCK).distinct().collect()]
+        if not touched:
+            return
+        stored = self.table().where(F.col(BLOCK).isin(touched))
+        # A stored survivor appears once per matching customer row, every copy with
+        # the same survivor columns, so ranking the union keeps one of them.
+        merged = keep_latest(stored.select(*sales.VALID_COLUMNS, BLOCK).unionByName(
+            batch.select(*sales.VALID_COLUMNS, BLOCK)), ["txn_id"], sales.SURVIVOR_ORDER)
         # Dynamic partition overwrite stages the new blocks and swaps them in at
         # commit, after every task has read the old ones.
         replace_partitions(_store_rows(merged, self.customers), f"{self.path}/data", [BLOCK],
