@@ -122,6 +122,12 @@ class SalesMergeStore:
         record_write(self.spark, self.path, 0, "WRITE", {"mode": "initial"}, f"{self.path}/data")
         self._version = 0
 
+    def _has_data(self) -> bool:
+        from strata.sources.tables import _hadoop_fs
+
+        fs, p = _hadoop_fs(self.spark, f"{self.path}/data/_SUCCESS")
+        return fs.exists(p)
+
     def table(self) -> DataFrame:
         return read_table(self.spark, f"{self.path}/data")
 
@@ -132,6 +138,13 @@ class SalesMergeStore:
         touched = [r[0] for r in batch.select(BLOCK).distinct().collect()]
         if not touched:
             return
+        if not self._has_data():
+            stored_rows = _store_rows(keep_latest(batch.select(*sales.VALID_COLUMNS, BLOCK), ["txn_id"],
+                                                  sales.SURVIVOR_ORDER), self.customers)
+            stored_rows.write.mode("overwrite").partitionBy(BLOCK).parquet(f"{self.path}/data")
+            record_write(self.spark, self.path, 0, "WRITE", {"batch": label}, f"{self.path}/data")
+            self._version = 0
+            return
         stored = self.table().where(F.col(BLOCK).isin(touched))
         # A stored survivor appears once per matching customer row, every copy with
         # the same survivor columns, so ranking the union keeps one of them.
