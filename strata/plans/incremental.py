@@ -125,8 +125,8 @@ class SalesMergeStore:
     def _has_data(self) -> bool:
         from strata.sources.tables import _hadoop_fs
 
-        fs, p = _hadoop_fs(self.spark, f"{self.path}/data/_SUCCESS")
-        return fs.exists(p)
+        fs, p = _hadoop_fs(self.spark, f"{self.path}/data")
+        return fs.exists(p) and any(st.getPath().getName().startswith(BLOCK) for st in fs.listStatus(p))
 
     def table(self) -> DataFrame:
         return read_table(self.spark, f"{self.path}/data")
@@ -150,8 +150,7 @@ class SalesMergeStore:
         # the same survivor columns, so ranking the union keeps one of them.
         merged = keep_latest(stored.select(*sales.VALID_COLUMNS, BLOCK).unionByName(
             batch.select(*sales.VALID_COLUMNS, BLOCK)), ["txn_id"], sales.SURVIVOR_ORDER)
-        # Dynamic partition overwrite stages the new blocks and swaps them in at
-        # commit, after every task has read the old ones.
+        # The new blocks are staged first: they are computed from the blocks they replace.
         replace_partitions(_store_rows(merged, self.customers), f"{self.path}/data", [BLOCK],
                            reads_target=True)
         self._version = getattr(self, "_version", 0) + 1

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,11 +72,18 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: s
                        reads_target: bool = False) -> None:
     """Dynamic partition overwrite: only partitions present in ``df`` are replaced.
 
-    New partitions are written to a staging folder and swapped in when the job
-    commits, so ``df`` may read the partitions it replaces (``reads_target``).
+    When ``df`` reads the partitions it replaces (``reads_target``), it is first
+    written to a staging folder beside the table and the partitions are replaced
+    from there; the staging folder, made by this call, is removed afterwards.
     """
-    if not reads_target:
-        refuse_self_overwrite(df, path)
+    if reads_target:
+        staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+        df.write.format(fmt).mode("overwrite").partitionBy(*partition_by).save(staging)
+        replace_partitions(read_table(df.sparkSession, staging, fmt), path, partition_by, fmt)
+        fs, jpath = _hadoop_fs(df.sparkSession, staging)
+        fs.delete(jpath, True)
+        return
+    refuse_self_overwrite(df, path)
     (
         df.write.format(fmt)
         .mode("overwrite")
