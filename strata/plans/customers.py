@@ -18,20 +18,21 @@ PROFILE_COLUMNS = ["customer_id", "name", "email", "country", "tier", "updated_a
 #: Accepted spellings of a sign-up date, tried in this order.
 JOIN_DATE_FORMATS = ["yyyy-MM-dd", "dd/MM/yyyy", "yyyy/MM/dd", "MM-dd-yyyy"]
 
-LATEST_EXPORT_ORDER = [
-    F.col("landed_at").desc_nulls_last(),
-    F.col("file_name").desc_nulls_last(),
-    F.col("email").desc_nulls_last(),
-    F.col("country").desc_nulls_last(),
-    F.col("name").desc_nulls_last(),
-    F.col("tier").desc_nulls_last(),
-    F.col("join_date").desc_nulls_last(),
-]
+def latest_export_order() -> list:
+    return [
+        F.col("landed_at").desc_nulls_last(),
+        F.col("file_name").desc_nulls_last(),
+        F.col("email").desc_nulls_last(),
+        F.col("country").desc_nulls_last(),
+        F.col("name").desc_nulls_last(),
+        F.col("tier").desc_nulls_last(),
+        F.col("join_date").desc_nulls_last(),
+    ]
 
 
 def latest_shopper_profile(shoppers: DataFrame) -> DataFrame:
     """The most recently exported row per customer id, values untouched."""
-    return keep_latest(shoppers.select(*SHOPPER_COLUMNS), ["customer_id"], LATEST_EXPORT_ORDER)
+    return keep_latest(shoppers.select(*SHOPPER_COLUMNS), ["customer_id"], latest_export_order())
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:

@@ -140,7 +140,7 @@ class SalesMergeStore:
             return
         if not self._has_data():
             stored_rows = _store_rows(keep_latest(batch.select(*sales.VALID_COLUMNS, BLOCK), ["txn_id"],
-                                                  sales.SURVIVOR_ORDER), self.customers)
+                                                  sales.survivor_order()), self.customers)
             stored_rows.write.mode("overwrite").partitionBy(BLOCK).parquet(f"{self.path}/data")
             record_write(self.spark, self.path, 0, "WRITE", {"batch": label}, f"{self.path}/data")
             self._version = 0
@@ -149,7 +149,7 @@ class SalesMergeStore:
         # A stored survivor appears once per matching customer row, every copy with
         # the same survivor columns, so ranking the union keeps one of them.
         merged = keep_latest(stored.select(*sales.VALID_COLUMNS, BLOCK).unionByName(
-            batch.select(*sales.VALID_COLUMNS, BLOCK)), ["txn_id"], sales.SURVIVOR_ORDER)
+            batch.select(*sales.VALID_COLUMNS, BLOCK)), ["txn_id"], sales.survivor_order())
         # The new blocks are staged first: they are computed from the blocks they replace.
         replace_partitions(_store_rows(merged, self.customers), f"{self.path}/data", [BLOCK],
                            reads_target=True)
@@ -255,7 +255,7 @@ def table_write_history_job(spark: SparkSession, folder: str, table: str | None
     write_version(purchases_as_of(raw, cut), table, "WRITE", {"as_of": cut})
     current = read_version(spark, table)
     later = sales.valid_purchases(raw.where(F.col("landed_at") > F.lit(cut).cast("timestamp")))
-    merged = keep_latest(current.unionByName(later), ["txn_id"], sales.SURVIVOR_ORDER)
+    merged = keep_latest(current.unionByName(later), ["txn_id"], sales.survivor_order())
     write_version(merged, table, "MERGE", {"keys": ["txn_id"], "after": cut})
     write_version(read_version(spark, table).repartition(4), table, "OPTIMIZE", {"files": 4})
     return write_history(spark, table)

@@ -83,15 +83,16 @@ def valid_purchases(raw: DataFrame) -> DataFrame:
 
 
 #: Newest delivery first; the remaining columns make the survivor unique.
-SURVIVOR_ORDER = [
-    F.col("landed_at").desc_nulls_last(),
-    F.col("file_name").desc_nulls_last(),
-    F.col("amount").desc_nulls_last(),
-    F.col("quantity").desc_nulls_last(),
-    F.col("txn_timestamp").desc_nulls_last(),
-    F.col("customer_id").desc_nulls_last(),
-    F.col("product_id").desc_nulls_last(),
-]
+def survivor_order() -> list:
+    return [
+        F.col("landed_at").desc_nulls_last(),
+        F.col("file_name").desc_nulls_last(),
+        F.col("amount").desc_nulls_last(),
+        F.col("quantity").desc_nulls_last(),
+        F.col("txn_timestamp").desc_nulls_last(),
+        F.col("customer_id").desc_nulls_last(),
+        F.col("product_id").desc_nulls_last(),
+    ]
 
 
 def survivors(valid: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def survivors(valid: DataFrame) -> DataFrame:
 
     Validation comes first, so a newer invalid row never displaces an older valid one.
     """
-    return keep_latest(valid, ["txn_id"], SURVIVOR_ORDER)
+    return keep_latest(valid, ["txn_id"], survivor_order())
 
 
 def clean_shoppers(shoppers: DataFrame) -> DataFrame:

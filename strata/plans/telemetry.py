@@ -77,13 +77,14 @@ def valid_readings(raw: DataFrame) -> DataFrame:
 
 
 #: Newest delivery first; the remaining columns make the survivor unique.
-CLEANED_ORDER = [
-    F.col("landed_at").desc_nulls_last(),
-    F.col("file_name").desc_nulls_last(),
-    F.col("temperature_c").desc_nulls_last(),
-    F.col("humidity").desc_nulls_last(),
-    F.col("battery_level").desc_nulls_last(),
-]
+def cleaned_order() -> list:
+    return [
+        F.col("landed_at").desc_nulls_last(),
+        F.col("file_name").desc_nulls_last(),
+        F.col("temperature_c").desc_nulls_last(),
+        F.col("humidity").desc_nulls_last(),
+        F.col("battery_level").desc_nulls_last(),
+    ]
 
 
 def to_celsius(valid: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def telemetry_cleaned(raw: DataFrame) -> DataFrame:
     The dedup key includes the timestamp, so the hub device that sends a tenth
     of all rows still spreads over many shuffle partitions.
     """
-    return keep_latest(to_celsius(valid_readings(raw)), ["device_id", "timestamp"], CLEANED_ORDER)
+    return keep_latest(to_celsius(valid_readings(raw)), ["device_id", "timestamp"], cleaned_order())
 
 
 def hourly_device_stats(cleaned: DataFrame) -> DataFrame:
