@@ -10,6 +10,8 @@ None of these rewrite more than they must:
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,15 +74,27 @@ def _next_history_version(spark: SparkSession, table: str) -> int:
     return len(names)
 
 
+def landed_on(day: _dt.date, column: str = "landed_at") -> F.Column:
+    """Rows that landed on one UTC date, as a range test the Parquet scan can use."""
+    start = _dt.datetime.combine(day, _dt.time())
+    return (F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(start + _dt.timedelta(days=1)))
+
+
+def landing_days(raw: DataFrame, column: str = "landed_at") -> list[_dt.date]:
+    """The UTC landing dates present, in order: one row per date, bounded by the calendar."""
+    return sorted(r[0] for r in raw.select(F.to_date(column).alias("d")).distinct().collect())
+
+
 def load_runs(raw: DataFrame, table: str, runs: list[str] | None = None) -> list[str]:
-    """Append every run of ``raw`` (or the given ones) in date order; returns the runs."""
-    keyed = raw.withColumn("__run", run_id_of("landed_at"))
-    if runs is None:
-        # One row per landing date: bounded by the calendar, not by the data.
-        runs = sorted(r[0] for r in keyed.select("__run").distinct().collect())
-    for run_id in runs:
-        append_run(keyed.where(F.col("__run") == run_id).drop("__run"), table, run_id)
-    return runs
+    """Append every run of ``raw`` (or the given ones) in date order; returns the runs.
+
+    Each run reads only its own landing date (a range filter pushed to the scan).
+    """
+    days = landing_days(raw)
+    chosen = [d for d in days if runs is None or d.strftime("%Y%m%d") in runs]
+    for day in chosen:
+        append_run(raw.where(landed_on(day)), table, day.strftime("%Y%m%d"))
+    return [d.strftime("%Y%m%d") for d in chosen]
 
 
 # --------------------------------------------------------------------------
@@ -166,12 +180,9 @@ def daily_incremental_load(raw: DataFrame, shoppers: DataFrame, path: str, start
     store = SalesMergeStore(spark, path, customers, block_size)
     start_ts = F.lit(start).cast("timestamp")
     store.initial_load(sales.valid_purchases(raw.where(F.col("landed_at") < start_ts)))
-    later = raw.where(F.col("landed_at") >= start_ts).withColumn("__day", F.to_date("landed_at"))
-    # One entry per landing date: bounded by the calendar.
-    days = sorted(r[0] for r in later.select("__day").distinct().collect())
-    for day in days:
-        store.merge(sales.valid_purchases(later.where(F.col("__day") == F.lit(day)).drop("__day")),
-                    day.strftime("%Y%m%d"))
+    later = raw.where(F.col("landed_at") >= start_ts)
+    for day in landing_days(later):
+        store.merge(sales.valid_purchases(later.where(landed_on(day))), day.strftime("%Y%m%d"))
     return enriched_view(store.table())
 
 
@@ -205,7 +216,7 @@ def append_raw_runs_job(spark: SparkSession, folder: str, table: str | None = No
     runs = load_runs(raw, table)
     if runs:
         load_runs(raw, table, runs=[runs[-1]])
-    return read_table(spark, table)
+    return read_table(spark, table).select(*raw.columns, RUN, "_ingestion_timestamp", "_source_file_path")
 
 
 def daily_incremental_sales_load_job(spark: SparkSession, folder: str, path: str | None = None,

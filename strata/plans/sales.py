@@ -15,7 +15,7 @@ returns a DataFrame; those that must persist a table take an output folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import (
@@ -82,7 +82,7 @@ def valid_purchases(raw: DataFrame) -> DataFrame:
     )
 
 
-#: Newest delivery first; the remaining columns make the survivor unique.
+# Newest delivery first; the remaining columns make the survivor unique.
 def survivor_order() -> list:
     return [
         F.col("landed_at").desc_nulls_last(),
@@ -180,8 +180,6 @@ def top_customers(spending: DataFrame, k: int = 5) -> DataFrame:
         F.col("country").asc_nulls_last(),
     ]
     top = spending.orderBy(*order).limit(k)
-    from pyspark.sql import Window
-
     return top.select(
         F.row_number().over(Window.orderBy(*order)).alias("spend_rank"),
         "customer_name",
@@ -219,18 +217,11 @@ def revenue_per_unit(surviving: DataFrame) -> DataFrame:
 def customer_product_sets(surviving: DataFrame) -> DataFrame:
     """Per customer id: sorted distinct products, their number, first and last."""
     s = sorted_set_summary(F.col("product_id"))
-    pairs = surviving.select("customer_id", "product_id").where(F.col("product_id").isNotNull())
-    per_customer = surviving.select("customer_id").distinct()
-    sets = pairs.groupBy("customer_id").agg(s["set"].alias("products"))
-    out = per_customer.join(sets, "customer_id", "left").select(
-        "customer_id", F.coalesce(F.col("products"), F.array().cast("array<string>")).alias("products")
-    )
-    return out.select(
-        "customer_id",
-        "products",
-        F.size("products").cast("int").alias("product_count"),
-        F.try_element_at("products", F.lit(1)).alias("first_product"),
-        F.try_element_at("products", F.lit(-1)).alias("last_product"),
+    return surviving.groupBy("customer_id").agg(
+        s["set"].alias("products"),
+        s["size"].alias("product_count"),
+        s["first"].alias("first_product"),
+        s["last"].alias("last_product"),
     )
 
 
@@ -287,10 +278,9 @@ def customer_value_segment(shoppers: DataFrame) -> DataFrame:
 def quality_breakdown(raw: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Account for every raw sales row as corrupt, invalid, duplicate, orphan or kept.
 
-    One pass labels each row: validity is computed on the raw row, the survivor
-    is ranked among the valid rows of its txn_id (one shuffle on txn_id), survivors
-    are matched against the distinct customer ids, and one global aggregate counts
-    the labels. Laws: the five counts add up to ``raw_rows``.
+    Five counts over the raw, valid and surviving rows (survivors matched against
+    the distinct customer ids) run as merged scalar subqueries; the categories
+    are their differences, so they add up to ``raw_rows`` by construction.
     """
     valid = valid_purchases(raw).withColumn("__valid", F.lit(True))
     surv = survivors(valid).withColumn("__survivor", F.lit(True))

@@ -76,7 +76,7 @@ def valid_readings(raw: DataFrame) -> DataFrame:
     return typed.where(reading_is_valid(typed))
 
 
-#: Newest delivery first; the remaining columns make the survivor unique.
+# Newest delivery first; the remaining columns make the survivor unique.
 def cleaned_order() -> list:
     return [
         F.col("landed_at").desc_nulls_last(),
