@@ -27,7 +27,7 @@ def group_total(df: DataFrame, keys: Sequence[str], value: str, total: str) -> D
 
 def ordered_neighbours(
     df: DataFrame,
-    bucket: Column,
+    buckets: Sequence[Column],
     order: Sequence[Column],
     value: str,
     prev_name: str,
@@ -36,18 +36,20 @@ def ordered_neighbours(
 ) -> DataFrame:
     """Previous and next ``value`` over the whole table in ``order``.
 
-    ``bucket`` must be monotone in ``order`` (all rows of an earlier bucket come
-    before all rows of a later one; NULL is the first bucket). Rows are windowed
-    within their bucket; the first and last row of each bucket get their outside
-    neighbour from a small table of per-bucket edge values, whose size is the
-    number of buckets, not the number of rows. ``default`` fills the neighbour of
-    the very first and very last row only; a NULL neighbouring value stays NULL.
+    ``buckets`` (compared in sequence, NULL first) must be monotone in ``order``:
+    all rows of an earlier bucket come before all rows of a later one. Rows are
+    windowed within their bucket; the first and last row of each bucket get their
+    outside neighbour from a small table of per-bucket edge values, whose size is
+    the number of buckets, not the number of rows. Include a block of a unique
+    order column in the buckets so that no bucket can grow with the data.
+    ``default`` fills the neighbour of the very first and very last row only; a
+    NULL neighbouring value stays NULL.
     """
-    b = "__bucket"
+    names = [f"__bucket{i}" for i in range(len(buckets))]
     pos, cnt = "__pos", "__cnt"
-    framed = df.withColumn(b, bucket)
-    w = Window.partitionBy(b).orderBy(*order)
-    wall = Window.partitionBy(b)
+    framed = df.withColumns(dict(zip(names, buckets)))
+    w = Window.partitionBy(*names).orderBy(*order)
+    wall = Window.partitionBy(*names)
     inner = framed.withColumns(
         {
             pos: F.row_number().over(w),
@@ -56,13 +58,14 @@ def ordered_neighbours(
             "__lead": F.lead(value, 1).over(w),
         }
     )
-    firsts = inner.where(F.col(pos) == 1).select(F.col(b), F.col(value).alias("__first"))
-    lasts = inner.where(F.col(pos) == F.col(cnt)).select(F.col(b).alias("__b2"), F.col(value).alias("__last"))
-    edges = firsts.join(lasts, F.col(b).eqNullSafe(F.col("__b2"))).drop("__b2")
+    edges = inner.where((F.col(pos) == 1) | (F.col(pos) == F.col(cnt))).groupBy(*names).agg(
+        F.max_by(F.col(value), F.when(F.col(pos) == 1, 1).otherwise(0)).alias("__first"),
+        F.max_by(F.col(value), F.when(F.col(pos) == F.col(cnt), 1).otherwise(0)).alias("__last"),
+    )
     # One row per bucket: a global window here is over the buckets only.
-    ew = Window.orderBy(F.col(b).asc_nulls_first())
+    ew = Window.orderBy(*[F.col(n).asc_nulls_first() for n in names])
     edges = edges.select(
-        b,
+        *[F.col(n).alias(f"__e{n}") for n in names],
         F.lag("__last", 1).over(ew).alias("__before"),
         F.lag(F.lit(1), 1).over(ew).isNotNull().alias("__has_before"),
         F.lead("__first", 1).over(ew).alias("__after"),
@@ -70,8 +73,11 @@ def ordered_neighbours(
     )
     # The edge table has one row per bucket; adaptive execution broadcasts it
     # when its measured size is small and shuffles it otherwise.
-    edges = edges.withColumnRenamed(b, "__eb")
-    joined = inner.join(edges, F.col(b).eqNullSafe(F.col("__eb")), "left").drop("__eb")
+    cond = None
+    for n in names:
+        c = F.col(n).eqNullSafe(F.col(f"__e{n}"))
+        cond = c if cond is None else cond & c
+    joined = inner.join(edges, cond, "left")
     prev_v = (
         F.when(F.col(pos) > 1, F.col("__lag"))
         .when(F.col("__has_before"), F.col("__before"))
@@ -83,3 +89,55 @@ def ordered_neighbours(
         .otherwise(default)
     )
     return joined.withColumns({prev_name: prev_v, next_name: next_v}).select(*df.columns, prev_name, next_name)
+
+
+def ranks_by_value(
+    df: DataFrame,
+    group: Sequence[str],
+    value: str,
+    tiebreak: str,
+    block_size: int = 1 << 16,
+) -> DataFrame:
+    """Row number, rank and dense rank of ``value`` (descending, NULL last) within
+    ``group``; the row number breaks ties by ``tiebreak`` (ascending, unique).
+
+    No window ever holds a whole group: ranks come from a histogram of the
+    distinct values per group (its window holds one row per distinct value), and
+    the position among equal values from counts per block of ``tiebreak`` plus a
+    window within one block, so even a group or a tie holding a third of all rows
+    is spread over many tasks. Adds ``RowNum``, ``Rank`` and ``DenseRank``.
+    """
+    blk = "__blk"
+    keyed = df.withColumn(blk, F.floor(F.col(tiebreak) / F.lit(block_size)))
+    hist = keyed.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__c"))
+    by_value = Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_last())
+    above = Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    hist = hist.select(
+        *group,
+        value,
+        (F.coalesce(F.sum("__c").over(above), F.lit(0)) + 1).alias("__rank"),
+        F.dense_rank().over(by_value).alias("__dense"),
+    )
+    blocks = keyed.groupBy(*group, value, blk).agg(F.count(F.lit(1)).alias("__bc"))
+    before_block = Window.partitionBy(*group, value).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*group, value, blk, F.coalesce(F.sum("__bc").over(before_block), F.lit(0)).alias("__pre"))
+    within = Window.partitionBy(*group, value, blk).orderBy(F.col(tiebreak).asc())
+    ranked = keyed.withColumn("__in_block", F.row_number().over(within))
+
+    def same(left_cols, right):
+        cond = None
+        for c in left_cols:
+            e = ranked[c].eqNullSafe(right[c])
+            cond = e if cond is None else cond & e
+        return cond
+
+    out = ranked.join(hist, same([*group, value], hist), "left").select(
+        ranked["*"], hist["__rank"], hist["__dense"])
+    out = out.join(blocks, same([*group, value, blk], blocks), "left").select(out["*"], blocks["__pre"])
+    return out.select(
+        *df.columns,
+        (F.col("__rank") + F.col("__pre") + F.col("__in_block") - 1).cast("int").alias("RowNum"),
+        F.col("__rank").cast("int").alias("Rank"),
+        F.col("__dense").cast("int").alias("DenseRank"),
+    )

@@ -7,11 +7,12 @@ from __future__ import annotations
 import datetime as _dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import bonus, coalesce_default, score_band
 from strata.operators import group_total, ordered_neighbours, update_where
+from strata.operators.windows import ranks_by_value
 from strata.session import fresh_dir, use_job_settings
 from strata.sources.schemas import STAFF, STAFF_DDL
 from strata.sources.tables import source_table
@@ -82,18 +83,17 @@ def salary_ranks(staff: DataFrame) -> DataFrame:
     """Row number, rank and dense rank by salary within each department.
 
     NULL departments are removed first; row number breaks ties by EmployeeID,
-    rank and dense rank do not. The three share one window (one shuffle).
+    rank and dense rank do not (NULL salaries tie, last). Ranks are built from
+    per-department salary histograms (see :func:`strata.operators.ranks_by_value`),
+    so a department holding most of the staff is not ranked in one task.
     """
-    order = F.col("Salary").desc_nulls_last()
-    w_ties = Window.partitionBy("DepartmentID").orderBy(order)
-    w_rows = Window.partitionBy("DepartmentID").orderBy(order, F.col("EmployeeID").asc())
-    return staff.where(F.col("DepartmentID").isNotNull()).select(
-        *PERSON,
-        "DepartmentID",
-        "Salary",
-        F.row_number().over(w_rows).alias("RowNum"),
-        F.rank().over(w_ties).alias("SalaryRank"),
-        F.dense_rank().over(w_ties).alias("SalaryDenseRank"),
+    ranked = ranks_by_value(
+        staff.where(F.col("DepartmentID").isNotNull()).select(*PERSON, "DepartmentID", "Salary"),
+        ["DepartmentID"], "Salary", "EmployeeID",
+    )
+    return ranked.select(
+        *PERSON, "DepartmentID", "Salary", "RowNum",
+        F.col("Rank").alias("SalaryRank"), F.col("DenseRank").alias("SalaryDenseRank"),
     )
 
 
@@ -101,13 +101,13 @@ def hire_order_neighbours(staff: DataFrame) -> DataFrame:
     """Salary of the employee hired just before and just after, company-wide.
 
     Order: HireDate ascending (NULL first), then EmployeeID. Bucketed by hire
-    date, so the work is spread over the dates instead of one task holding the
-    whole table (see :func:`strata.operators.ordered_neighbours`).
+    date and block of EmployeeID, so the work is spread over many tasks even when
+    one date holds most hires (see :func:`strata.operators.ordered_neighbours`).
     """
     zero = F.lit(Decimal("0.00")).cast("decimal(10,2)")
     out = ordered_neighbours(
         staff.select(*PERSON, "HireDate", "Salary"),
-        bucket=F.col("HireDate"),
+        buckets=[F.col("HireDate"), F.floor(F.col("EmployeeID") / F.lit(1 << 16))],
         order=[F.col("HireDate").asc_nulls_first(), F.col("EmployeeID").asc()],
         value="Salary",
         prev_name="PrevHiredEmployeeSalary",

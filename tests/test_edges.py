@@ -191,3 +191,43 @@ def test_load_staff_table_refuses_bad_rows(spark, scratch):
         staff.load_typed_table(spark, long_name, "staff_long", f"{scratch}/b").collect()
     ok = staff_df(spark, [(1, "x" * 50, "A", 10, Decimal("1"), d, 1)])
     assert staff.load_typed_table(spark, ok, "staff_ok", f"{scratch}/c").count() == 1
+
+
+def test_ranks_by_value_equal_plain_windows_with_tiny_blocks(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from strata.operators.windows import ranks_by_value
+
+    rnd = random.Random(7)
+    rows = [(i, rnd.choice([1, 2, 3]), rnd.choice([None, Decimal("10"), Decimal("20"), Decimal("30")]))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "id bigint, grp int, v decimal(10,2)")
+    got = {r.id: (r.RowNum, r.Rank, r.DenseRank) for r in ranks_by_value(df, ["grp"], "v", "id", 4).collect()}
+    w = Window.partitionBy("grp").orderBy(F.col("v").desc_nulls_last())
+    wr = Window.partitionBy("grp").orderBy(F.col("v").desc_nulls_last(), F.col("id"))
+    want = {r.id: (r.a, r.b, r.c) for r in df.select(
+        "id", F.row_number().over(wr).alias("a"), F.rank().over(w).alias("b"), F.dense_rank().over(w).alias("c")
+    ).collect()}
+    assert got == want
+
+
+def test_ordered_neighbours_equal_plain_lag_lead(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from strata.operators.windows import ordered_neighbours
+
+    rnd = random.Random(11)
+    rows = [(i, rnd.choice([None, dt.date(2020, 1, 1), dt.date(2020, 1, 2), dt.date(2021, 3, 3)]),
+             rnd.choice([None, 1.0, 2.0, 3.5])) for i in range(200)]
+    df = spark.createDataFrame(rows, "id bigint, d date, v double")
+    order = [F.col("d").asc_nulls_first(), F.col("id").asc()]
+    got = {r.id: (r.p, r.n) for r in ordered_neighbours(
+        df, [F.col("d"), F.floor(F.col("id") / 8)], order, "v", "p", "n", F.lit(0.0)).collect()}
+    w = Window.orderBy(*order)
+    want = {r.id: (r.p, r.n) for r in df.select(
+        "id", F.lag("v", 1, 0.0).over(w).alias("p"), F.lead("v", 1, 0.0).over(w).alias("n")).collect()}
+    assert got == want

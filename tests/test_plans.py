@@ -30,7 +30,7 @@ def test_neighbours_window_is_partitioned(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     # the only un-partitioned window runs over the per-date edge table
     assert "Window [row_number()" in plan or "row_number" in plan
-    assert "hashpartitioning(__bucket" in plan
+    assert "hashpartitioning(__bucket0" in plan
 
 
 def test_dedup_uses_group_limit(spark, data_root):
