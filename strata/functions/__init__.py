@@ -20,9 +20,27 @@ from strata.functions.numeric import (
     safe_divide,
 )
 from strata.functions.labels import coalesce_default, score_band, value_segment
-from strata.functions.collections import sorted_set_summary
+from strata.functions.collections import (
+    append_item,
+    distinct_items,
+    field_of,
+    first_item,
+    last_item,
+    map_with,
+    sorted_set_summary,
+    squared_items,
+    with_field,
+)
 
 __all__ = [
+    "append_item",
+    "distinct_items",
+    "field_of",
+    "first_item",
+    "last_item",
+    "map_with",
+    "squared_items",
+    "with_field",
     "EXACT_TIMESTAMP",
     "bonus",
     "celsius_to_fahrenheit",

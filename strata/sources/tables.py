@@ -199,3 +199,32 @@ def write_history(spark: SparkSession, table: str) -> DataFrame:
         "operationParameters",
         "path",
     ).orderBy(F.desc("version"))
+
+
+def describe_schema(df: DataFrame) -> DataFrame:
+    """Column names, types and nullability of a DataFrame, as rows (from its schema only)."""
+    rows = [(f.name, f.dataType.simpleString(), f.nullable) for f in df.schema.fields]
+    return df.sparkSession.createDataFrame(rows, "column_name string, data_type string, nullable boolean")
+
+
+def preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """Any ``n`` rows of a result; order them first for a top-n."""
+    return df.limit(n)
+
+
+def insert_values(spark: SparkSession, table: str, columns: list[str], rows: list[tuple]) -> None:
+    """Multi-row ``INSERT INTO table (columns) VALUES ...`` with typed literals.
+
+    Dates and timestamps are passed as ``datetime`` values and bound as typed
+    parameters, so no text-to-date coercion is involved.
+    """
+    names = []
+    args = {}
+    for i, row in enumerate(rows):
+        slots = []
+        for j, v in enumerate(row):
+            key = f"v{i}_{j}"
+            args[key] = v
+            slots.append(f":{key}")
+        names.append("(" + ", ".join(slots) + ")")
+    spark.sql(f"INSERT INTO {table} ({', '.join(columns)}) VALUES {', '.join(names)}", args=args)

@@ -231,3 +231,37 @@ def test_ordered_neighbours_equal_plain_lag_lead(spark):
     want = {r.id: (r.p, r.n) for r in df.select(
         "id", F.lag("v", 1, 0.0).over(w).alias("p"), F.lead("v", 1, 0.0).over(w).alias("n")).collect()}
     assert got == want
+
+
+def test_array_and_record_helpers(spark):
+    from strata.functions import (append_item, distinct_items, field_of, first_item, last_item, map_with,
+                                  squared_items, with_field)
+
+    df = spark.createDataFrame([([3, 1, 3], {"a": "1"})], "xs array<int>, m map<string,string>")
+    r = df.select(
+        append_item(F.col("xs"), F.lit(5)).alias("app"), first_item(F.col("xs")).alias("f"),
+        last_item(F.array().cast("array<int>")).alias("empty_last"), distinct_items(F.col("xs")).alias("d"),
+        squared_items(F.col("xs")).alias("sq"),
+        field_of(with_field(F.struct(F.lit(1).alias("a")), "b", F.lit(2)), "b").alias("b"),
+        map_with(F.col("m"), F.lit("a"), F.lit("2")).alias("m2"),
+    ).first()
+    assert r.app == [3, 1, 3, 5] and r.f == 3 and r.empty_last is None and r.d == [3, 1]
+    assert r.sq == [9, 1, 9] and r.b == 2 and r.m2 == {"a": "2"}
+
+
+def test_text_lines_schema_rows_and_values_insert(spark, scratch):
+    from strata.sources.files import read_lines, write_lines
+    from strata.sources.tables import describe_schema, insert_values, preview
+
+    df = spark.createDataFrame([("a",), ("b",)], "line string")
+    write_lines(df, "line", f"{scratch}/txt")
+    assert sorted(r.value for r in read_lines(spark, f"{scratch}/txt").collect()) == ["a", "b"]
+    assert [tuple(r) for r in describe_schema(df).collect()] == [("line", "string", True)]
+    assert preview(df, 1).count() == 1
+    spark.sql("DROP TABLE IF EXISTS dept_values")
+    spark.sql(f"CREATE TABLE dept_values (id INT, name VARCHAR(50), since DATE) USING parquet "
+              f"LOCATION '{scratch}/dept'")
+    insert_values(spark, "dept_values", ["id", "name", "since"],
+                  [(10, "Finance", dt.date(2020, 1, 1)), (40, None, None)])
+    assert sorted(tuple(r) for r in spark.table("dept_values").collect()) == [
+        (10, "Finance", dt.date(2020, 1, 1)), (40, None, None)]
