@@ -112,7 +112,9 @@ def _store_rows(surviving: DataFrame, customers: DataFrame) -> DataFrame:
     """Every survivor joined to its customer rows; survivors without a customer are
     kept once with ``_has_customer`` false, so a block never becomes empty."""
     joined = surviving.join(customers.withColumn(MATCHED, F.lit(True)), "customer_id", "left")
-    return joined.select(*sales.ENRICHED_COLUMNS, F.coalesce(F.col(MATCHED), F.lit(False)).alias(MATCHED), BLOCK)
+    rows = joined.select(*sales.ENRICHED_COLUMNS, F.coalesce(F.col(MATCHED), F.lit(False)).alias(MATCHED), BLOCK)
+    # Sorted by sale time inside each file, so date filters can skip row groups.
+    return rows.sortWithinPartitions(BLOCK, "txn_timestamp")
 
 
 def enriched_view(store: DataFrame) -> DataFrame:
@@ -145,11 +147,18 @@ class SalesMergeStore:
     def table(self) -> DataFrame:
         return read_table(self.spark, f"{self.path}/data")
 
-    def merge(self, valid_batch: DataFrame, label: str) -> None:
+    def touched_blocks(self, valid_batch: DataFrame) -> list[int]:
+        """Block ids a batch touches: a handful of small integers."""
+        return [r[0] for r in _blocked(valid_batch, self.block_size).select(BLOCK).distinct().collect()]
+
+    def blocks(self, ids: list[int]) -> DataFrame:
+        """Stored rows of the given blocks only (partition pruning)."""
+        return self.table().where(F.col(BLOCK).isin(ids))
+
+    def merge(self, valid_batch: DataFrame, label: str, touched: list[int] | None = None) -> None:
         """Merge one batch of valid sales; replaying the same batch changes nothing."""
         batch = _blocked(valid_batch, self.block_size)
-        # Block ids of one batch: a handful of small integers.
-        touched = [r[0] for r in batch.select(BLOCK).distinct().collect()]
+        touched = self.touched_blocks(valid_batch) if touched is None else touched
         if not touched:
             return
         if not self._has_data():
