@@ -22,7 +22,7 @@ from strata.functions import (
     parse_exact_timestamp,
     rounded_mean,
 )
-from strata.operators import Rule, keep_latest, one_row, split_by_rules
+from strata.operators import Rule, keep_latest, one_row, ordered_neighbours, split_by_rules
 from strata.operators.sketches import approx_quantiles
 from strata.session import fresh_dir, use_job_settings
 from strata.sources.tables import source_table, write_and_read
@@ -180,6 +180,32 @@ def daily_temperature_quantiles(cleaned: DataFrame, accuracy: int = 10000) -> Da
     return out.select("device_id", "day", "readings", F.col("__q")[0].alias("temp_p50"), F.col("__q")[1].alias("temp_p95"))
 
 
+def reporting_gaps(cleaned: DataFrame, min_gap_minutes: int = 60) -> DataFrame:
+    """Stretches longer than ``min_gap_minutes`` between consecutive cleaned
+    readings of one device: previous reading time, next reading time, minutes.
+
+    Consecutive readings come from :func:`strata.operators.ordered_neighbours`
+    over (device, timestamp), bucketed by device and day: the hub device that
+    sends a tenth of all rows is spread over its days instead of one task.
+    """
+    points = cleaned.select("device_id", "timestamp", F.struct("device_id", "timestamp").alias("__point"))
+    paired = ordered_neighbours(
+        points,
+        buckets=[F.col("device_id"), F.to_date("timestamp")],
+        order=[F.col("device_id").asc_nulls_first(), F.col("timestamp").asc()],
+        value="__point",
+        prev_name="__prev",
+        next_name="__next",
+        default=F.lit(None).cast(points.schema["__point"].dataType),
+    )
+    prev_ts = F.col("__prev.timestamp")
+    minutes = (F.unix_timestamp("timestamp") - F.unix_timestamp(prev_ts)) / 60
+    return paired.where(
+        (F.col("__prev.device_id") == F.col("device_id")) & (minutes > min_gap_minutes)
+    ).select("device_id", prev_ts.alias("gap_start"), F.col("timestamp").alias("gap_end"),
+             minutes.cast("double").alias("gap_minutes"))
+
+
 def reading_rules() -> tuple[Rule, list[Rule]]:
     """(exclusive corrupt-line rule, ordered value rules) for raw readings."""
     ts = parse_exact_timestamp(F.col("timestamp"))
@@ -260,6 +286,10 @@ def approx_device_temperature_quantiles_job(spark: SparkSession, folder: str) ->
     return daily_temperature_quantiles(telemetry_cleaned(_readings(spark, folder)))
 
 
+def device_reporting_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reporting_gaps(telemetry_cleaned(_readings(spark, folder)))
+
+
 def quarantine_readings_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Writes the good-rows and quarantine tables below ``out``; returns the quarantine."""
     out = out or fresh_dir(spark, "readings_quarantine")
@@ -376,3 +406,11 @@ SELECT (SELECT count(*) FROM readings) AS raw_rows, (SELECT count(*) FROM readin
        (SELECT count(*) FROM readings) - (SELECT count(*) FROM ({TELEMETRY_CLEANED_SQL}) c) AS filtered_rows,
        (SELECT count(*) FROM ({MAINTENANCE_ALERTS_SQL}) a) > 0 AS alerts_exist
 """
+
+DEVICE_REPORTING_GAPS_SQL = f"""
+SELECT device_id, prev_ts AS gap_start, "timestamp" AS gap_end,
+       CAST(epoch("timestamp") - epoch(prev_ts) AS DOUBLE) / 60 AS gap_minutes
+FROM (SELECT device_id, "timestamp", lag("timestamp") OVER (PARTITION BY device_id ORDER BY "timestamp") AS prev_ts
+      FROM ({TELEMETRY_CLEANED_SQL}) c)
+WHERE prev_ts IS NOT NULL AND (epoch("timestamp") - epoch(prev_ts)) / 60 > 60
+"""
