@@ -4,10 +4,12 @@ from strata.operators.dedup import drop_exact_duplicates, keep_latest
 from strata.operators.quality import (
     Rule,
     SchemaMismatch,
+    ROUTE,
     apply_rules,
     enforce_schema,
     evolve_union,
     key_violations,
+    route_by_rules,
     split_by_rules,
 )
 from strata.operators.merge import replace_range, snapshot_as_of, update_where, upsert_latest
@@ -15,6 +17,8 @@ from strata.operators.windows import group_total, ordered_neighbours
 from strata.operators.scalars import one_row
 
 __all__ = [
+    "ROUTE",
+    "route_by_rules",
     "Rule",
     "SchemaMismatch",
     "apply_rules",

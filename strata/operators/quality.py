@@ -36,6 +36,20 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule], exclusive: Rule | None = N
     return df.withColumn(reasons, listed)
 
 
+ROUTE = "_route"
+
+
+def route_by_rules(df: DataFrame, rules: Sequence[Rule], exclusive: Rule | None = None,
+                   reasons: str = "reasons") -> DataFrame:
+    """Every row with its ``reasons`` and a ``_route`` of 'good' or 'quarantine'.
+
+    Written partitioned by ``_route``, one pass produces both the good-rows table
+    (``<path>/_route=good``) and the quarantine table (``<path>/_route=quarantine``).
+    """
+    tagged = apply_rules(df, rules, exclusive, reasons)
+    return tagged.withColumn(ROUTE, F.when(F.size(reasons) == 0, F.lit("good")).otherwise(F.lit("quarantine")))
+
+
 def split_by_rules(df: DataFrame, rules: Sequence[Rule], exclusive: Rule | None = None,
                    reasons: str = "reasons") -> tuple[DataFrame, DataFrame]:
     """(good rows, quarantined rows with reasons). Every row lands in exactly one."""

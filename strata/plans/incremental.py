@@ -256,10 +256,21 @@ def backfill_hourly_device_stats_job(spark: SparkSession, folder: str, table: st
                                      end: str = "2025-07-08 00:00:00") -> DataFrame:
     use_job_settings(spark)
     table = table or fresh_dir(spark, "hourly_stats_report")
-    cleaned = telemetry.telemetry_cleaned(source_table(spark, folder, "readings"))
+    # The cleaned table is written once; the report and the backfill both read it.
+    cleaned = write_and_read(telemetry.telemetry_cleaned(source_table(spark, folder, "readings")),
+                             f"{table}_cleaned")
     write_version(telemetry.hourly_device_stats(cleaned), table, "WRITE", {"report": "hourly_device_stats"})
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    in_range = (F.date_trunc("hour", "timestamp") >= lo) & (F.date_trunc("hour", "timestamp") < hi)
+    # A plain range on the column (start's hour to end rounded up to an hour)
+    # reaches the Parquet scan; the hour test then makes it exact.
+    first_hour = _dt.datetime.fromisoformat(start).replace(minute=0, second=0, microsecond=0)
+    end_dt = _dt.datetime.fromisoformat(end)
+    past_last = end_dt.replace(minute=0, second=0, microsecond=0)
+    if past_last < end_dt:
+        past_last += _dt.timedelta(hours=1)
+    ts = F.col("timestamp")
+    in_range = ((ts >= F.lit(first_hour)) & (ts < F.lit(past_last))
+                & (F.date_trunc("hour", ts) >= lo) & (F.date_trunc("hour", ts) < hi))
     fresh = telemetry.hourly_device_stats(cleaned.where(in_range))
     out = backfill_report(table, fresh, "hour", lo, hi, {"start": start, "end": end})
     return out.where((F.col("hour") >= lo) & (F.col("hour") < hi))

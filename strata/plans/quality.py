@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import Rule, drop_exact_duplicates, enforce_schema, split_by_rules
+from strata.operators import ROUTE, Rule, drop_exact_duplicates, enforce_schema, route_by_rules, split_by_rules
 from strata.session import fresh_dir, use_job_settings
 from strata.sources.schemas import RAW_PURCHASES
-from strata.sources.tables import source_table, write_and_read
+from strata.sources.tables import overwrite_table, read_table, source_table
 
 RAW_PURCHASE_COLUMNS = [f.name for f in RAW_PURCHASES.fields]
 
@@ -30,16 +30,26 @@ def purchase_rules(known_customer: str = "__known_customer") -> tuple[Rule, list
     ]
 
 
+def _marked(raw: DataFrame, shoppers: DataFrame) -> DataFrame:
+    known = shoppers.select("customer_id").distinct().withColumn("__known_customer", F.lit(True))
+    return raw.join(known, "customer_id", "left")
+
+
+def route_purchases(raw: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Raw purchase rows with ``reasons`` and ``_route`` (good / quarantine), in one pass."""
+    corrupt, rules = purchase_rules()
+    return route_by_rules(_marked(raw, shoppers), rules, exclusive=corrupt).select(
+        *RAW_PURCHASE_COLUMNS, "reasons", ROUTE)
+
+
 def quarantine_purchases(raw: DataFrame, shoppers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good raw rows, quarantined raw rows with ``reasons``).
 
     Known customer ids are the distinct ids of the exports, joined on the id
     (a shuffle join, or a broadcast when adaptive execution measures them small).
     """
-    known = shoppers.select("customer_id").distinct().withColumn("__known_customer", F.lit(True))
-    marked = raw.join(known, "customer_id", "left")
     corrupt, rules = purchase_rules()
-    good, bad = split_by_rules(marked, rules, exclusive=corrupt)
+    good, bad = split_by_rules(_marked(raw, shoppers), rules, exclusive=corrupt)
     return good.select(*RAW_PURCHASE_COLUMNS), bad.select(*RAW_PURCHASE_COLUMNS, "reasons")
 
 
@@ -53,12 +63,13 @@ def enforce_landing_schema(batch: DataFrame, declared=RAW_PURCHASES) -> DataFram
 
 
 def quarantine_purchases_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Writes the good-rows and quarantine tables below ``out``; returns the quarantine."""
+    """Writes the good-rows and quarantine tables in one pass (partitions
+    ``_route=good`` and ``_route=quarantine`` of ``out``); returns the quarantine."""
     use_job_settings(spark)
     out = out or fresh_dir(spark, "purchases_quarantine")
-    good, bad = quarantine_purchases(source_table(spark, folder, "purchases"), source_table(spark, folder, "shoppers"))
-    write_and_read(good, f"{out}/good")
-    return write_and_read(bad, f"{out}/quarantine")
+    routed = route_purchases(source_table(spark, folder, "purchases"), source_table(spark, folder, "shoppers"))
+    overwrite_table(routed, out, partition_by=[ROUTE])
+    return read_table(spark, f"{out}/{ROUTE}=quarantine").select(*RAW_PURCHASE_COLUMNS, "reasons")
 
 
 def drop_exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,10 +22,10 @@ from strata.functions import (
     parse_exact_timestamp,
     rounded_mean,
 )
-from strata.operators import Rule, keep_latest, one_row, ordered_neighbours, split_by_rules
+from strata.operators import ROUTE, Rule, keep_latest, one_row, ordered_neighbours, route_by_rules, split_by_rules
 from strata.operators.sketches import approx_quantiles
 from strata.session import fresh_dir, use_job_settings
-from strata.sources.tables import source_table, write_and_read
+from strata.sources.tables import overwrite_table, read_table, source_table, write_and_read
 
 #: Plausible ranges: temperature is an open interval in degrees Fahrenheit,
 #: humidity a closed interval in percent.
@@ -171,8 +171,12 @@ def readings_in_fahrenheit(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def daily_temperature_quantiles(cleaned: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per device and UTC day: exact count, approximate median and 95th percentile."""
+def daily_temperature_quantiles(cleaned: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per device and UTC day: exact count, approximate median and 95th percentile.
+
+    With ``accuracy`` 1000 the rank error is at most 0.1 % of the group size,
+    ten times inside a 1 % bound, with a sketch a tenth of the default size.
+    """
     q = approx_quantiles(F.col("temperature_c"), [0.5, 0.95], accuracy)
     out = cleaned.groupBy("device_id", day_of(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("readings"), q.alias("__q")
@@ -224,12 +228,17 @@ def quarantine_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_by_rules(raw, rules, exclusive=corrupt)
 
 
-def telemetry_reconciliation(raw: DataFrame, cleaned: DataFrame, alerts: DataFrame) -> DataFrame:
+def telemetry_reconciliation(raw: DataFrame, cleaned: DataFrame, alerts: DataFrame | None = None,
+                             below: int = LOW_BATTERY) -> DataFrame:
+    """Row counts per layer. Without an ``alerts`` table the alert count comes from
+    the cleaned rows in the same pass that counts them."""
+    alert_rows = (alerts.select(F.count(F.lit(1))) if alerts is not None
+                  else cleaned.select(F.count(F.when(F.col("battery_level") < below, True))))
     return one_row(
         raw.sparkSession,
         raw_rows=raw.select(F.count(F.lit(1))),
         silver_rows=cleaned.select(F.count(F.lit(1))),
-        alert_rows=alerts.select(F.count(F.lit(1))),
+        alert_rows=alert_rows,
     ).select(
         "raw_rows",
         F.col("raw_rows").alias("bronze_rows"),
@@ -291,17 +300,18 @@ def device_reporting_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_readings_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Writes the good-rows and quarantine tables below ``out``; returns the quarantine."""
+    """Writes the good-rows and quarantine tables in one pass (partitions
+    ``_route=good`` and ``_route=quarantine`` of ``out``); returns the quarantine."""
     out = out or fresh_dir(spark, "readings_quarantine")
-    good, bad = quarantine_readings(_readings(spark, folder))
-    write_and_read(good, f"{out}/good")
-    return write_and_read(bad, f"{out}/quarantine")
+    raw = _readings(spark, folder)
+    corrupt, rules = reading_rules()
+    overwrite_table(route_by_rules(raw, rules, exclusive=corrupt), out, partition_by=[ROUTE])
+    return read_table(spark, f"{out}/{ROUTE}=quarantine").select(*raw.columns, "reasons")
 
 
 def telemetry_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = _readings(spark, folder)
-    cleaned = telemetry_cleaned(raw)
-    return telemetry_reconciliation(raw, cleaned, maintenance_alerts(cleaned))
+    return telemetry_reconciliation(raw, telemetry_cleaned(raw))
 
 
 # --------------------------------------------------------------------------
