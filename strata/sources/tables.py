@@ -34,12 +34,25 @@ def _norm(path: str) -> str:
 
 
 def input_paths(df: DataFrame) -> list[str]:
-    """Files and folders a DataFrame's plan reads (as listed in the plan)."""
+    """Root paths of the file relations a DataFrame's plan reads.
+
+    Taken from the analysed plan's leaves (table folders, not their files), so
+    the list stays small however many files a table has.
+    """
+    roots: list[str] = []
     try:
-        files = df.inputFiles()
-    except Exception:  # some plans (streams, local relations) list nothing
-        files = []
-    return [_norm(f) for f in files]
+        leaves = df._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    except Exception:  # plans without an analysed JVM form (e.g. some streams)
+        return roots
+    while leaves.hasNext():
+        leaf = leaves.next()
+        try:
+            paths = leaf.relation().location().rootPaths().iterator()
+        except Exception:  # not a file relation
+            continue
+        while paths.hasNext():
+            roots.append(_norm(paths.next().toString()))
+    return roots
 
 
 class SelfOverwriteError(RuntimeError):
@@ -49,7 +62,7 @@ class SelfOverwriteError(RuntimeError):
 def refuse_self_overwrite(df: DataFrame, path: str) -> None:
     target = _norm(path)
     for f in input_paths(df):
-        if f == target or f.startswith(target + "/"):
+        if f == target or f.startswith(target + "/") or target.startswith(f + "/"):
             raise SelfOverwriteError(f"refusing to overwrite {path}: the plan being written reads {f}")
 
 
