@@ -126,10 +126,13 @@ class SalesMergeStore:
     """Enriched sales kept incrementally, partitioned by blocks of ``txn_id``.
 
     ``txn_id`` rises with time, so a day's new sales fill the newest blocks and
-    late corrections touch a few recent ones; a merge rewrites only those.
+    late corrections touch a few recent ones; a merge rewrites only those. The
+    block size bounds both the rewrite per merge and the number of partition
+    folders (ten million ids per block keeps folders in the thousands even at
+    tens of billions of sales).
     """
 
-    def __init__(self, spark: SparkSession, path: str, customers: DataFrame, block_size: int = 100_000):
+    def __init__(self, spark: SparkSession, path: str, customers: DataFrame, block_size: int = 10_000_000):
         self.spark, self.path, self.customers, self.block_size = spark, path, customers, block_size
 
     def initial_load(self, valid: DataFrame) -> None:
@@ -181,7 +184,7 @@ class SalesMergeStore:
 
 
 def daily_incremental_load(raw: DataFrame, shoppers: DataFrame, path: str, start: str,
-                           block_size: int = 100_000) -> DataFrame:
+                           block_size: int = 10_000_000) -> DataFrame:
     """Enriched sales over rows landed before ``start``, then one merge per later
     UTC landing date in order. Returns the enriched table."""
     spark = raw.sparkSession

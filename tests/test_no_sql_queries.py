@@ -63,3 +63,21 @@ def test_purchases_as_of_law(spark, data_root):
 def test_write_history_lists_every_write(spark, data_root, scratch):
     hist = incremental.table_write_history_job(spark, f"{data_root}/sf0.001", f"{scratch}/hist").collect()
     assert [(h.version, h.operation) for h in hist] == [(2, "OPTIMIZE"), (1, "MERGE"), (0, "WRITE")]
+
+
+def test_daily_merges_with_small_blocks_equal_full_rebuild(spark, data_root, scratch):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/purchases.parquet")
+    shoppers = spark.read.parquet(f"{data_root}/sf0.001/shoppers.parquet")
+    out = incremental.daily_incremental_load(raw, shoppers, f"{scratch}/inc", "2026-11-15 00:00:00", block_size=300)
+    full = sales.enriched_from_raw(raw, shoppers)
+
+    def bag(df):
+        return sorted(repr(tuple(r)) for r in df.select(*sales.ENRICHED_COLUMNS).collect())
+
+    merged = bag(out)
+    assert merged == bag(full)
+    # replaying a day's merge changes nothing
+    store = incremental.SalesMergeStore(spark, f"{scratch}/inc", sales.clean_shoppers(shoppers), 300)
+    day = incremental.landing_days(raw)[-3]
+    store.merge(sales.valid_purchases(raw.where(incremental.landed_on(day))), "replay")
+    assert bag(incremental.enriched_view(store.table())) == merged
