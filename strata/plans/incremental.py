@@ -193,8 +193,16 @@ def daily_incremental_load(raw: DataFrame, shoppers: DataFrame, path: str, start
     start_ts = F.lit(start).cast("timestamp")
     store.initial_load(sales.valid_purchases(raw.where(F.col("landed_at") < start_ts)))
     later = raw.where(F.col("landed_at") >= start_ts)
+    # (landing date, txn block) pairs of all later valid rows, in one pass:
+    # bounded by the calendar times the few blocks a day touches.
+    pairs = _blocked(sales.valid_purchases(later), block_size).select(
+        F.to_date("landed_at").alias("d"), BLOCK).distinct().collect()
+    touched: dict = {}
+    for d, block in pairs:
+        touched.setdefault(d, []).append(block)
     for day in landing_days(later):
-        store.merge(sales.valid_purchases(later.where(landed_on(day))), day.strftime("%Y%m%d"))
+        store.merge(sales.valid_purchases(later.where(landed_on(day))), day.strftime("%Y%m%d"),
+                    touched=sorted(touched.get(day, [])))
     return enriched_view(store.table())
 
 
