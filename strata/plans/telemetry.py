@@ -210,6 +210,32 @@ def reporting_gaps(cleaned: DataFrame, min_gap_minutes: int = 60) -> DataFrame:
              minutes.cast("double").alias("gap_minutes"))
 
 
+def battery_swaps(cleaned: DataFrame, min_rise: int = 20) -> DataFrame:
+    """Per device and UTC day: battery swaps, i.e. consecutive cleaned readings of
+    the device where the level rises by at least ``min_rise`` points (batteries
+    drain steadily and jump back towards 100 when swapped). Days without a swap
+    are absent; readings with a NULL level never count.
+
+    Uses the same (device, day)-bucketed neighbour operator as
+    :func:`reporting_gaps`, so no device's history sits in one task.
+    """
+    points = cleaned.select(
+        "device_id", "timestamp", F.struct("device_id", "battery_level").alias("__point"))
+    paired = ordered_neighbours(
+        points,
+        buckets=[F.col("device_id"), F.to_date("timestamp")],
+        order=[F.col("device_id").asc_nulls_first(), F.col("timestamp").asc()],
+        value="__point",
+        prev_name="__prev",
+        next_name="__next",
+        default=F.lit(None).cast(points.schema["__point"].dataType),
+    )
+    level, prev_level = F.col("__point.battery_level"), F.col("__prev.battery_level")
+    swaps = paired.where((F.col("__prev.device_id") == F.col("device_id")) & (level - prev_level >= min_rise))
+    return swaps.groupBy("device_id", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("swaps"), F.max(level).alias("max_level_after_swap"))
+
+
 def reading_rules() -> tuple[Rule, list[Rule]]:
     """(exclusive corrupt-line rule, ordered value rules) for raw readings."""
     ts = parse_exact_timestamp(F.col("timestamp"))
@@ -299,6 +325,10 @@ def device_reporting_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     return reporting_gaps(telemetry_cleaned(_readings(spark, folder)))
 
 
+def daily_battery_swaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    return battery_swaps(telemetry_cleaned(_readings(spark, folder)))
+
+
 def quarantine_readings_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Writes the good-rows and quarantine tables in one pass (partitions
     ``_route=good`` and ``_route=quarantine`` of ``out``); returns the quarantine."""
@@ -424,3 +454,12 @@ FROM (SELECT device_id, "timestamp", lag("timestamp") OVER (PARTITION BY device_
       FROM ({TELEMETRY_CLEANED_SQL}) c)
 WHERE prev_ts IS NOT NULL AND (epoch("timestamp") - epoch(prev_ts)) / 60 > 60
 """
+
+DAILY_BATTERY_SWAPS_SQL = f"""
+SELECT device_id, CAST("timestamp" AS DATE) AS day, count(*) AS swaps, max(battery_level) AS max_level_after_swap
+FROM (SELECT device_id, "timestamp", battery_level,
+             lag(battery_level) OVER (PARTITION BY device_id ORDER BY "timestamp") AS prev_level
+      FROM ({TELEMETRY_CLEANED_SQL}) c)
+WHERE battery_level - prev_level >= 20
+GROUP BY 1, 2
+"""

@@ -43,6 +43,7 @@ CASES = {
     "device_anomaly_counts": (telemetry.device_anomaly_counts_job, telemetry.DEVICE_ANOMALY_COUNTS_SQL),
     "readings_in_fahrenheit": (telemetry.readings_in_fahrenheit_job, telemetry.READINGS_IN_FAHRENHEIT_SQL),
     "device_reporting_gaps": (telemetry.device_reporting_gaps_job, telemetry.DEVICE_REPORTING_GAPS_SQL),
+    "daily_battery_swaps": (telemetry.daily_battery_swaps_job, telemetry.DAILY_BATTERY_SWAPS_SQL),
     "quarantine_readings": (telemetry.quarantine_readings_job, telemetry.QUARANTINE_READINGS_SQL),
     "telemetry_reconciliation": (telemetry.telemetry_reconciliation_job, telemetry.TELEMETRY_RECONCILIATION_SQL),
     "staff_hired_after": (staff.staff_hired_after_job, staff.STAFF_HIRED_AFTER_SQL),
