@@ -138,8 +138,12 @@ class SalesMergeStore:
     def initial_load(self, valid: DataFrame) -> None:
         rows = _store_rows(_blocked(sales.survivors(valid), self.block_size), self.customers)
         rows.write.mode("overwrite").partitionBy(BLOCK).parquet(f"{self.path}/data")
-        record_write(self.spark, self.path, 0, "WRITE", {"mode": "initial"}, f"{self.path}/data")
-        self._version = 0
+        self._record("WRITE", {"mode": "initial"})
+
+    def _record(self, operation: str, parameters: dict) -> None:
+        """Append the write to the store's history; versions continue across runs."""
+        version = _next_history_version(self.spark, self.path)
+        record_write(self.spark, self.path, version, operation, parameters, f"{self.path}/data")
 
     def _has_data(self) -> bool:
         from strata.sources.tables import _hadoop_fs
@@ -168,8 +172,7 @@ class SalesMergeStore:
             stored_rows = _store_rows(keep_latest(batch.select(*sales.VALID_COLUMNS, BLOCK), ["txn_id"],
                                                   sales.survivor_order()), self.customers)
             stored_rows.write.mode("overwrite").partitionBy(BLOCK).parquet(f"{self.path}/data")
-            record_write(self.spark, self.path, 0, "WRITE", {"batch": label}, f"{self.path}/data")
-            self._version = 0
+            self._record("WRITE", {"batch": label})
             return
         stored = self.table().where(F.col(BLOCK).isin(touched))
         # A stored survivor appears once per matching customer row, every copy with
@@ -179,8 +182,7 @@ class SalesMergeStore:
         # The new blocks are staged first: they are computed from the blocks they replace.
         replace_partitions(_store_rows(merged, self.customers), f"{self.path}/data", [BLOCK],
                            reads_target=True)
-        self._version = getattr(self, "_version", 0) + 1
-        record_write(self.spark, self.path, self._version, "MERGE", {"batch": label}, f"{self.path}/data")
+        self._record("MERGE", {"batch": label, "blocks": touched})
 
 
 def daily_incremental_load(raw: DataFrame, shoppers: DataFrame, path: str, start: str,
