@@ -33,9 +33,14 @@ def ordered_neighbours(
     prev_name: str,
     next_name: str,
     default: Column,
+    within: int = 0,
 ) -> DataFrame:
     """Previous and next ``value`` over the whole table in ``order``.
 
+    With ``within`` = k, the first k bucket columns delimit independent
+    sequences (for example a device): neighbours never cross them, and the edge
+    table is windowed per sequence instead of as one ordered list.
+
     ``buckets`` (compared in sequence, NULL first) must be monotone in ``order``:
     all rows of an earlier bucket come before all rows of a later one. Rows are
     windowed within their bucket; the first and last row of each bucket get their
@@ -62,8 +67,9 @@ def ordered_neighbours(
         F.max_by(F.col(value), F.when(F.col(pos) == 1, 1).otherwise(0)).alias("__first"),
         F.max_by(F.col(value), F.when(F.col(pos) == F.col(cnt), 1).otherwise(0)).alias("__last"),
     )
-    # One row per bucket: a global window here is over the buckets only.
-    ew = Window.orderBy(*[F.col(n).asc_nulls_first() for n in names])
+    # One row per bucket: the edge window runs over buckets only, and per
+    # sequence when ``within`` names the sequence columns.
+    ew = Window.partitionBy(*names[:within]).orderBy(*[F.col(n).asc_nulls_first() for n in names[within:]])
     edges = edges.select(
         *[F.col(n).alias(f"__e{n}") for n in names],
         F.lag("__last", 1).over(ew).alias("__before"),

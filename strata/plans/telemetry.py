@@ -189,8 +189,9 @@ def reporting_gaps(cleaned: DataFrame, min_gap_minutes: int = 60) -> DataFrame:
     readings of one device: previous reading time, next reading time, minutes.
 
     Consecutive readings come from :func:`strata.operators.ordered_neighbours`
-    over (device, timestamp), bucketed by device and day: the hub device that
-    sends a tenth of all rows is spread over its days instead of one task.
+    over (device, timestamp), bucketed by device and day with the edge table
+    windowed per device: the hub device that sends a tenth of all rows is spread
+    over its days, and no window spans all devices.
     """
     points = cleaned.select("device_id", "timestamp", F.struct("device_id", "timestamp").alias("__point"))
     paired = ordered_neighbours(
@@ -201,6 +202,7 @@ def reporting_gaps(cleaned: DataFrame, min_gap_minutes: int = 60) -> DataFrame:
         prev_name="__prev",
         next_name="__next",
         default=F.lit(None).cast(points.schema["__point"].dataType),
+        within=1,
     )
     prev_ts = F.col("__prev.timestamp")
     minutes = (F.unix_timestamp("timestamp") - F.unix_timestamp(prev_ts)) / 60
@@ -229,6 +231,7 @@ def battery_swaps(cleaned: DataFrame, min_rise: int = 20) -> DataFrame:
         prev_name="__prev",
         next_name="__next",
         default=F.lit(None).cast(points.schema["__point"].dataType),
+        within=1,
     )
     level, prev_level = F.col("__point.battery_level"), F.col("__prev.battery_level")
     swaps = paired.where((F.col("__prev.device_id") == F.col("device_id")) & (level - prev_level >= min_rise))

@@ -265,3 +265,23 @@ def test_text_lines_schema_rows_and_values_insert(spark, scratch):
                   [(10, "Finance", dt.date(2020, 1, 1)), (40, None, None)])
     assert sorted(tuple(r) for r in spark.table("dept_values").collect()) == [
         (10, "Finance", dt.date(2020, 1, 1)), (40, None, None)]
+
+
+def test_ordered_neighbours_within_sequences(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from strata.operators.windows import ordered_neighbours
+
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["a", "b", "c"]), dt.datetime(2025, 1, rnd.randint(1, 4), rnd.randint(0, 23)), float(i))
+            for i in range(150)]
+    df = spark.createDataFrame(rows, "dev string, ts timestamp, v double").dropDuplicates(["dev", "ts"])
+    order = [F.col("dev").asc(), F.col("ts").asc()]
+    got = {(r.dev, r.ts): (r.p, r.n) for r in ordered_neighbours(
+        df, [F.col("dev"), F.to_date("ts")], order, "v", "p", "n", F.lit(-1.0), within=1).collect()}
+    w = Window.partitionBy("dev").orderBy("ts")
+    want = {(r.dev, r.ts): (r.p, r.n) for r in df.select(
+        "dev", "ts", F.lag("v", 1, -1.0).over(w).alias("p"), F.lead("v", 1, -1.0).over(w).alias("n")).collect()}
+    assert got == want
