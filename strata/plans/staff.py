@@ -210,63 +210,78 @@ def _both(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def staff_hired_after_job(spark, folder):
+    """Employees hired after 2022-01-01, highest salary first."""
     return hired_after(_staff(spark, folder))
 
 
 def department_salary_stats_job(spark, folder):
+    """Head count and salary statistics per department."""
     return department_salary_stats(_staff(spark, folder))
 
 
 def staff_with_department_job(spark, folder):
+    """Employees with their department's name (inner join)."""
     return with_department(*_both(spark, folder))
 
 
 def staff_left_department_job(spark, folder):
+    """Every employee with a department name or 'Unassigned'."""
     return left_department(*_both(spark, folder))
 
 
 def departments_right_staff_job(spark, folder):
+    """Every department with its employees (right join)."""
     return departments_right(*_both(spark, folder))
 
 
 def staff_department_full_job(spark, folder):
+    """Employees and departments, unmatched on either side kept."""
     return full_department(*_both(spark, folder))
 
 
 def staff_above_average_salary_job(spark, folder):
+    """Employees paid above the overall mean salary."""
     return above_average_salary(_staff(spark, folder))
 
 
 def department_salary_ranks_job(spark, folder):
+    """Row number, rank and dense rank by salary per department."""
     return salary_ranks(_staff(spark, folder))
 
 
 def hire_order_neighbours_job(spark, folder):
+    """Salaries of the previous and next hire, company-wide."""
     return hire_order_neighbours(_staff(spark, folder))
 
 
 def staff_bonus_job(spark, folder):
+    """Bonus at 10 % of salary."""
     return staff_bonus(_staff(spark, folder))
 
 
 def staff_level_band_job(spark, folder):
+    """Senior / Mid-Level / Junior band by performance score."""
     return level_band(_staff(spark, folder))
 
 
 def department_payroll_share_job(spark, folder):
+    """Salary, department total and share of it."""
     return payroll_share(_staff(spark, folder))
 
 
 def staff_in_located_departments_job(spark, folder, location: str = "North Quay"):
+    """Employees of departments at a location (IN subquery)."""
     staff, departments = _both(spark, folder)
     return in_located_departments(spark, staff, departments, location)
 
 
 def staff_salary_update_job(spark, folder):
+    """5 % raise for one department's early hires; other rows unchanged."""
     return salary_update(_staff(spark, folder))
 
 
 def load_staff_table_job(spark, folder, location: str | None = None, table: str | None = None):
+    """Create the typed employees table, insert every row, read it back."""
     location = location or fresh_dir(spark, "staff_table")
     table = table or f"staff_{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
     return load_typed_table(spark, _staff(spark, folder), table, location)
