@@ -103,6 +103,7 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def latest_shopper_profile_job(spark, folder):
+    """The latest exported row per customer id."""
     return latest_shopper_profile(_t(spark, folder, "shoppers"))
 
 
@@ -125,19 +126,23 @@ def upsert_latest_base(shoppers: DataFrame) -> DataFrame:
 
 
 def standardize_shopper_fields_job(spark, folder):
+    """Lower-case column names and ISO sign-up dates."""
     return standardize_fields(_t(spark, folder, "shoppers"))
 
 
 def standardize_country_codes_job(spark, folder):
+    """Two-letter country code per customer row."""
     return standardize_country_codes(_t(spark, folder, "shoppers"), _t(spark, folder, "country_aliases"))
 
 
 def daily_sales_by_country_code_job(spark, folder):
+    """Daily sales report by standard country code."""
     enriched = enriched_from_raw(_t(spark, folder, "purchases"), _t(spark, folder, "shoppers"))
     return daily_sales_by_country_code(enriched, _t(spark, folder, "country_aliases"))
 
 
 def evolve_shopper_schema_job(spark, folder):
+    """Older exports without tier combined with newer ones."""
     return evolve_batches(_t(spark, folder, "shoppers"))
 
 

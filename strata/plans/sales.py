@@ -355,11 +355,13 @@ def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 
 
 def valid_purchases_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed raw sales that pass the validity rules."""
     (raw,) = _tables(spark, folder, "purchases")
     return valid_purchases(raw)
 
 
 def clean_shoppers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer rows with trimmed fields and normalised emails."""
     (shoppers,) = _tables(spark, folder, "shoppers")
     return clean_shoppers(shoppers)
 
@@ -380,6 +382,7 @@ def daily_sales_job(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def customer_spending_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes the customer spending report; returns it read back, largest spend first."""
     raw, shoppers = _tables(spark, folder, "purchases", "shoppers")
     out = out or fresh_dir(spark, "customer_spending")
     report = customer_spending(enriched_from_raw(raw, shoppers)).orderBy(F.col("total_spent").desc())
@@ -387,66 +390,79 @@ def customer_spending_job(spark: SparkSession, folder: str, out: str | None = No
 
 
 def top_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The five customer identities with the largest spend."""
     raw, shoppers = _tables(spark, folder, "purchases", "shoppers")
     return top_customers(customer_spending(enriched_from_raw(raw, shoppers)))
 
 
 def sales_by_tier_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales totals, means and counts per tier as typed."""
     raw, shoppers = _tables(spark, folder, "purchases", "shoppers")
     return sales_by_tier(survivors(valid_purchases(raw)), shoppers).orderBy(F.col("total_sales").desc())
 
 
 def spend_by_customer_name_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Unrounded spend per cleaned customer name."""
     raw, shoppers = _tables(spark, folder, "purchases", "shoppers")
     return spend_by_customer_name(enriched_from_raw(raw, shoppers)).orderBy(F.col("total_spent").desc())
 
 
 def revenue_per_unit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit price of each surviving sale."""
     (raw,) = _tables(spark, folder, "purchases")
     return revenue_per_unit(survivors(valid_purchases(raw)))
 
 
 def customer_product_sets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted distinct products per customer id."""
     (raw,) = _tables(spark, folder, "purchases")
     return customer_product_sets(survivors(valid_purchases(raw)))
 
 
 def orphan_customer_ids_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids of surviving sales missing from the exports."""
     raw, shoppers = _tables(spark, folder, "purchases", "shoppers")
     return orphan_customer_ids(survivors(valid_purchases(raw)), shoppers)
 
 
 def monthly_active_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buying customers per month."""
     (raw,) = _tables(spark, folder, "purchases")
     return monthly_active_customers(survivors(valid_purchases(raw)))
 
 
 def approx_monthly_active_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of the monthly active customers."""
     (raw,) = _tables(spark, folder, "purchases")
     return approx_monthly_active_customers(survivors(valid_purchases(raw)))
 
 
 def late_arrival_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-landing sales per landing date."""
     (raw,) = _tables(spark, folder, "purchases")
     return late_arrival_report(raw)
 
 
 def customer_key_violations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids exported on more than one row."""
     (shoppers,) = _tables(spark, folder, "shoppers")
     return customer_key_violations(shoppers)
 
 
 def customer_value_segment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """High-Value / Standard-Value label per customer row."""
     (shoppers,) = _tables(spark, folder, "shoppers")
     return customer_value_segment(shoppers)
 
 
 def sales_quality_breakdown_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw sales row counted as corrupt, invalid, duplicate, orphan or kept."""
     raw, shoppers = _tables(spark, folder, "purchases", "shoppers")
     return quality_breakdown(raw, shoppers)
 
 
 def sales_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts per sales layer and the success flag."""
     raw, shoppers = _tables(spark, folder, "purchases", "shoppers")
     return reconciliation(shoppers, raw, enriched_from_raw(raw, shoppers))
 

@@ -287,6 +287,7 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_readings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed readings that pass the range checks."""
     return valid_readings(_readings(spark, folder))
 
 
@@ -297,38 +298,46 @@ def telemetry_cleaned_job(spark: SparkSession, folder: str, out: str | None = No
 
 
 def hourly_device_stats_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes the hourly device statistics; returns them read back by device and hour."""
     out = out or fresh_dir(spark, "hourly_device_stats")
     stats = hourly_device_stats(telemetry_cleaned(_readings(spark, folder)))
     return hourly_sorted(write_and_read(hourly_sorted(stats), out))
 
 
 def maintenance_alerts_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes the low-battery alerts; returns them by device, newest first."""
     out = out or fresh_dir(spark, "maintenance_alerts")
     alerts = maintenance_alerts(telemetry_cleaned(_readings(spark, folder)))
     return alerts_sorted(write_and_read(alerts_sorted(alerts), out))
 
 
 def device_last_seen_job(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last reading, last battery level and count per device."""
     return device_last_seen(telemetry_cleaned(_readings(spark, folder)))
 
 
 def device_anomaly_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw, invalid, spike and duplicate rows per device."""
     return device_anomaly_counts(_readings(spark, folder))
 
 
 def readings_in_fahrenheit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned readings converted back to Fahrenheit."""
     return readings_in_fahrenheit(telemetry_cleaned(_readings(spark, folder)))
 
 
 def approx_device_temperature_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate daily median and 95th percentile per device."""
     return daily_temperature_quantiles(telemetry_cleaned(_readings(spark, folder)))
 
 
 def device_reporting_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps of more than an hour between a device's consecutive readings."""
     return reporting_gaps(telemetry_cleaned(_readings(spark, folder)))
 
 
 def daily_battery_swaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Battery swaps per device and day."""
     return battery_swaps(telemetry_cleaned(_readings(spark, folder)))
 
 
@@ -343,6 +352,7 @@ def quarantine_readings_job(spark: SparkSession, folder: str, out: str | None =
 
 
 def telemetry_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts per telemetry layer and whether alerts exist."""
     raw = _readings(spark, folder)
     return telemetry_reconciliation(raw, telemetry_cleaned(raw))
 
