@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
-from strata.llm.text import Words, mixed, saved, text_session
+from strata.llm.text import Words, broadcast_if_small, mixed, saved, text_session
 
 #: So many of the most frequent shingles are put last in the global order. This bounds what every
 #: task is sent; the order changes the time that the search takes, but never its result.
@@ -127,12 +127,21 @@ def fragments(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(0, len(ends) + 1, FRAGMENTS, dtype=np.int32)), inner)
 
 
+def segments(texts: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The fragments of every class in ``pairs``, from the text of its first document."""
+    named = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    chosen = saved(classes.join(named, "class").select("class", F.col("first").alias("doc")), "compared-classes")
+    found = texts.join(broadcast_if_small(chosen), "doc")
+    return saved(found.select("class", F.posexplode(F.arrow_udf(fragments, "array<array<long>>")("text")).alias("fragment", "shingles")), "shingle-fragments")
+
+
 def linked(pairs: DataFrame, segments: DataFrame) -> DataFrame:
     """Those candidate pairs (``a``, ``b``) that overlap by 80 %; counts per fragment are summed per pair."""
     of = lambda side: segments.select(F.col("class").alias(side), "fragment", F.col("shingles").alias(f"in_{side}"))
     cut = pairs.select("a", "b", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))).alias("fragment"))
     partial = cut.join(of("a"), ["a", "fragment"]).join(of("b"), ["b", "fragment"])
-    partial = partial.select("a", "b", (F.size("in_a") + F.size("in_b")).alias("sizes"), F.size(F.array_intersect("in_a", "in_b")).alias("common"))
+    partial = partial.select("a", "b", "fragment", (F.size("in_a") + F.size("in_b")).alias("sizes"), F.size(F.array_intersect("in_a", "in_b")).alias("common"))
+    partial = partial.dropDuplicates(["a", "b", "fragment"])  # a repeated row brings its fragments twice
     summed = partial.groupBy("a", "b").agg(F.sum("common").alias("common"), F.sum("sizes").alias("sizes"))
     return summed.where("100 * common >= 80 * (sizes - common)").select("a", "b")
 
@@ -184,10 +193,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ordered = leads.repartition("shingle").sortWithinPartitions("shingle", "size", "class")
     shared = saved(ordered.mapInArrow(sharing_classes, LEADS), "shared-shingles")
 
-    # One document of each class that has a candidate stands for its class.
-    chosen = rows.where("class <> 0").groupBy("class").agg(F.min("doc").alias("doc")).join(shared.select("class").distinct(), "class", "left_semi")
-    stand_ins = texts.join(chosen, "doc").dropDuplicates(["class"])
-    segments = saved(stand_ins.select("class", F.posexplode(F.arrow_udf(fragments, "array<array<long>>")("text")).alias("fragment", "shingles")), "shingle-fragments")
+    classes = saved(rows.groupBy("class").agg(F.min("doc").alias("first")), "classes")
 
     roots = spark.createDataFrame([], "node long, root long")
     links = tried = None
@@ -195,11 +201,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         pairs = candidates(grouped_by_root(shared, roots))
         pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
         tried = pairs if tried is None else tried.unionByName(pairs)
-        found = saved(linked(pairs, segments), "near-links")
+        found = saved(linked(pairs, segments(texts, classes, pairs)), "near-links")
         links = found if links is None else links.unionByName(found)
         roots = components(links)
 
-    classes = rows.groupBy("class").agg(F.min("doc").alias("first")).join(roots, F.col("class") == F.col("node"), "left").select("class", "first", F.coalesce("root", "class").alias("root"))
+    classes = classes.join(roots, F.col("class") == F.col("node"), "left").select("class", "first", F.coalesce("root", "class").alias("root"))
     least = classes.groupBy("root").agg(F.min("first").alias("least"))
     group = classes.where("class <> 0").join(least, "root").select("class", "least")
     return rows.join(group, "class", "left").select("doc", F.col("size").alias("n_shingles"), F.coalesce("least", "doc").alias("component_id"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.session import fresh_dir, use_job_settings
 
@@ -38,6 +39,11 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def broadcast_if_small(table: DataFrame, rows: int = 500_000) -> DataFrame:
+    """Mark a saved table of narrow rows for a broadcast join if it has at most ``rows``; else both sides are shuffled."""
+    return F.broadcast(table) if table.count() <= rows else table
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value (the finaliser of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
