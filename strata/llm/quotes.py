@@ -46,14 +46,21 @@ def replies(lines: DataFrame) -> DataFrame:
 
 
 def threads(parents: DataFrame) -> DataFrame:
-    """For every reply the root of its tree and its depth; each pass doubles the distance that is covered."""
-    now = saved(parents.select("conv", "turn", F.col("parent").alias("thread"), F.lit(1).cast("long").alias("depth")), "threads")
+    """For every reply the root of its tree and its depth; each pass doubles the distance that is covered.
+
+    A reply whose pointer has reached a root is set aside, so late passes handle long threads only.
+    """
+    moving = saved(parents.select("conv", "turn", F.col("parent").alias("thread"), F.lit(1).cast("long").alias("depth")), "threads")
+    done = None
     while True:
-        above = now.select("conv", F.col("turn").alias("thread"), F.col("thread").alias("higher"), F.col("depth").alias("more"))
-        now = saved(now.join(above, ["conv", "thread"], "left").select("conv", "turn", F.coalesce("higher", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved")), "threads")
-        if now.where("moved").isEmpty():
-            return now.drop("moved")
-        now = now.drop("moved")
+        everything = moving if done is None else moving.unionByName(done)
+        above = everything.select("conv", F.col("turn").alias("thread"), F.col("thread").alias("higher"), F.col("depth").alias("more"))
+        step = saved(moving.join(above, ["conv", "thread"], "left").select("conv", "turn", F.coalesce("higher", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved")), "threads")
+        arrived = step.where("NOT moved").drop("moved")
+        done = arrived if done is None else done.unionByName(arrived)
+        moving = step.where("moved").drop("moved")
+        if moving.isEmpty():
+            return done
 
 
 def reply_order(messages: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", text_col: str = "text") -> DataFrame:
