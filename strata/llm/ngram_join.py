@@ -29,7 +29,7 @@ from strata.llm.text import Words, broadcast_if_small, mixed, saved, text_sessio
 
 #: So many of the most frequent shingles are put last in the global order. This bounds what every
 #: task is sent; the order changes the time that the search takes, but never its result.
-FREQUENT = 100_000
+FREQUENT = 1_000_000
 FRAGMENTS = 4
 
 
@@ -100,6 +100,19 @@ def leading_shingles(frequent: np.ndarray, ranks: np.ndarray):
 LEADS = "shingle long, size long, class long, position long"
 
 
+def has_partner(x: np.ndarray) -> np.ndarray:
+    """Whether another row of the same shingle has a size that this row's position still allows.
+
+    The first and the last shingle may go on in other batches; their rows are kept.
+    """
+    group = np.cumsum(np.append(True, x[0, 1:] != x[0, :-1])[: x.shape[1]])
+    size, most = x[1], (5 * x[1] - 9 * x[3]) // 4
+    keys, i = group * (1 << 40) + size, np.arange(len(size))
+    j = np.searchsorted(keys, group * (1 << 40) + most, "right") - 1
+    j = np.where(j == i, i - 1, j)
+    return (group == 1) | (group == group[-1]) | (j >= 0) & (group[j] == group) & (100 * size[j] >= 80 * size)
+
+
 def sharing_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by shingle, size and class: those whose shingle also leads another class of fitting size."""
     held = None  # the last row, until its successor is known
@@ -111,7 +124,7 @@ def sharing_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             continue
         fits = np.append(False, (x[0, 1:] == x[0, :-1]) & (100 * x[1, :-1] >= 80 * x[1, 1:]))
         fits[0] = held is not None and held[1]
-        useful = fits | np.append(fits[1:], False)
+        useful = (fits | np.append(fits[1:], False)) & has_partner(x)
         held = x[:, -1:], fits[-1]
         yield pa.record_batch([pa.array(c) for c in x[:, :-1][:, useful[:-1]]], batch.schema.names)
     if held is not None and held[1]:
@@ -185,9 +198,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     both = saved(texts.mapInArrow(summarised, "doc long, class long, size long, shingle long"), "shingle-sets")
     rows = both.where("shingle IS NULL").drop("shingle")
-    top = both.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("size").alias("n")).where("n > 20").orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas()
-    order = np.argsort(top["shingle"].to_numpy(np.int64).view(np.uint64))
-    frequent, ranks = top["shingle"].to_numpy(np.int64).view(np.uint64)[order], top["n"].to_numpy(np.int64)[order]
+    top = both.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("size").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
+    frequent, ranks = top["shingle"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    order = np.argsort(frequent)
+    frequent, ranks = frequent[order], ranks[order]
 
     leads = texts.mapInArrow(leading_shingles(frequent, ranks), LEADS)
     ordered = leads.repartition("shingle").sortWithinPartitions("shingle", "size", "class")
