@@ -101,7 +101,7 @@ def between_surge_and_dive(html: str | None) -> str:
         return "\n".join(line for line, _, inside in found if inside)
     sizes = [size for _, size, _ in found]
     sums = [sum(sizes[max(0, i - WINDOW // 2) : i + WINDOW // 2 + 1]) for i in range(len(sizes))]
-    dense = [i for i, x in enumerate(sums) if x >= SURGE * max(sums)]
+    dense = [i for i, x in enumerate(sums) if sizes[i] and x >= SURGE * max(sums)]
     return "\n".join(line for line, _, _ in found[dense[0] : dense[-1] + 1]) if dense else ""
 
 
