@@ -33,23 +33,22 @@ def safe_divide(a: Column, b: Column) -> Column:
     return F.try_divide(a, b)
 
 
+#: Decimals of single values that a mean keeps.
+MEAN_DIGITS = 9
+
+
 def rounded_mean(c: Column, places: int = 2) -> Column:
-    """Aggregate: the exact mean of values with at most ``places`` decimals,
-    rounded half away from zero to ``places`` decimals, as a double.
+    """Aggregate: the exact mean of values with at most nine decimals, rounded
+    once, half away from zero, to ``places`` decimals; as a double.
 
-    The values are summed as integers in units of 10^-places, so the result does
-    not depend on summation order or partitioning, and a mean that sits exactly
-    on a half unit rounds away from zero. NULL (and NaN) values are ignored; an
+    The values are summed as whole units of 10^-9, so the result does not depend
+    on summation order or partitioning. NULL and NaN values are ignored; an
     empty group gives NULL.
     """
-    scale = 10 ** places
     valid = F.when(~F.isnan(c), c)
-    units = F.sum(F.round(valid * F.lit(scale)).cast("bigint"))
+    units = F.sum(F.round(valid * F.lit(10.0**MEAN_DIGITS)).cast("decimal(20,0)"))
     n = F.count(valid)
-    numerator = F.abs(units) * 2 + n
-    denominator = n * 2
-    exact_quotient = (numerator - F.pmod(numerator, denominator)).cast("decimal(38,0)") / denominator.cast(
-        "decimal(38,0)"
-    )
-    rounded = exact_quotient.cast("bigint") * F.signum(units).cast("bigint")
-    return F.when(n > 0, rounded.cast("double") / F.lit(float(scale)))
+    step = F.lit(10 ** (MEAN_DIGITS - places)).cast("decimal(10,0)") * n.cast("decimal(15,0)")
+    twice = F.abs(units).cast("decimal(32,0)") * F.lit(2).cast("decimal(1,0)") + step
+    whole = F.floor((twice - F.pmod(twice, step * 2)).cast("decimal(38,0)") / (step * 2).cast("decimal(38,0)") + F.lit(0.5).cast("decimal(2,1)"))
+    return F.when(n > 0, whole.cast("double") * F.signum(units) / F.lit(10.0**places))

@@ -36,7 +36,9 @@ def parse_exact_timestamp(c: Column, fmt: str = EXACT_TIMESTAMP) -> Column:
 
     Lenient by design: bad text gives NULL rather than failing the job.
     """
-    return F.when(c.rlike(_shape(fmt)), F.try_to_timestamp(c, F.lit(fmt)))
+    # A plain cast reads this one form much faster than a pattern does.
+    parsed = c.try_cast("timestamp") if fmt == EXACT_TIMESTAMP else F.try_to_timestamp(c, F.lit(fmt))
+    return F.when(c.rlike(_shape(fmt)), parsed)
 
 
 def parse_date_formats(c: Column, formats: Sequence[str]) -> Column:

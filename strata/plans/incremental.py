@@ -3,22 +3,25 @@ into enriched sales, range backfills of reports, and the write history of a tabl
 
 None of these rewrite more than they must:
 
-* raw appends replace only the partition of their run (dynamic partition overwrite);
-* the daily sales merge rewrites only the txn-id blocks that the day touches;
+* a raw append writes the folder of its run only;
+* the daily sales merge writes the folder of its day only;
 * backfills write a new version of a (small, aggregated) report table.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import keep_latest, replace_range, snapshot_as_of
 from strata.plans import sales, telemetry
 from strata.session import fresh_dir, use_job_settings
 from strata.sources.tables import (
+    overwrite_table,
     read_table,
     read_version,
     record_write,
@@ -42,6 +45,8 @@ def purchases_as_of(raw: DataFrame, at: str) -> DataFrame:
 # run-partitioned raw appends
 
 RUN = "_run_id"
+#: Small loads that run side by side.
+LOADS_AT_ONCE = 8
 
 
 def run_id_of(landed_at) -> F.Column:
@@ -50,21 +55,19 @@ def run_id_of(landed_at) -> F.Column:
 
 
 def append_run(raw_run: DataFrame, table: str, run_id: str) -> None:
-    """Append one run's rows to the append-only raw table, replacing only that run.
+    """Write one run's rows to its own folder of the append-only raw table; a retried run replaces only that."""
+    stamped = raw_run.withColumns({"_ingestion_timestamp": F.current_timestamp(), "_source_file_path": F.col("file_name")})
+    overwrite_table(stamped, f"{table}/{RUN}={run_id}")
 
-    The table is partitioned by ``_run_id``; the write uses dynamic partition
-    overwrite, so a retried run replaces its own partition and no other.
+
+def in_order(tasks: list, work) -> Iterator:
+    """Run ``work`` on every task, a few at a time, and give the tasks back in order as they are done.
+
+    Small loads leave most of a cluster idle; running several at once fills it.
     """
-    stamped = raw_run.withColumns(
-        {
-            RUN: F.lit(run_id),
-            "_ingestion_timestamp": F.current_timestamp(),
-            "_source_file_path": F.col("file_name"),
-        }
-    )
-    replace_partitions(stamped, table, [RUN])
-    record_write(raw_run.sparkSession, table, _next_history_version(raw_run.sparkSession, table), "APPEND",
-                 {"run_id": run_id}, f"{table}/{RUN}={run_id}")
+    with ThreadPoolExecutor(LOADS_AT_ONCE) as pool:
+        for task, _ in zip(tasks, pool.map(work, tasks), strict=True):
+            yield task
 
 
 def _next_history_version(spark: SparkSession, table: str) -> int:
@@ -86,14 +89,19 @@ def landing_days(raw: DataFrame, column: str = "landed_at") -> list[_dt.date]:
 
 
 def load_runs(raw: DataFrame, table: str, runs: list[str] | None = None) -> list[str]:
-    """Append every run of ``raw`` (or the given ones) in date order; returns the runs.
+    """Append every run of ``raw`` (or the given ones); returns the runs.
+
+    Runs are recorded in the table's history in date order, each once it is complete.
 
     Each run reads only its own landing date (a range filter pushed to the scan).
     """
     days = landing_days(raw)
     chosen = [d for d in days if runs is None or d.strftime("%Y%m%d") in runs]
-    for day in chosen:
-        append_run(raw.where(landed_on(day)), table, day.strftime("%Y%m%d"))
+    version = _next_history_version(raw.sparkSession, table)
+    for day in in_order(chosen, lambda day: append_run(raw.where(landed_on(day)), table, day.strftime("%Y%m%d"))):
+        run_id = day.strftime("%Y%m%d")
+        record_write(raw.sparkSession, table, version, "APPEND", {"run_id": run_id}, f"{table}/{RUN}={run_id}")
+        version += 1
     return [d.strftime("%Y%m%d") for d in chosen]
 
 
@@ -185,27 +193,52 @@ class SalesMergeStore:
         self._record("MERGE", {"batch": label, "blocks": touched})
 
 
-def daily_incremental_load(raw: DataFrame, shoppers: DataFrame, path: str, start: str,
-                           block_size: int = 10_000_000) -> DataFrame:
+DAY = "_merged_day"
+
+
+class DailySalesTable:
+    """Enriched sales that grow by one merge, and one readable version, per landing day.
+
+    A merge writes the day's valid sales, deduplicated and joined to customers,
+    to the day's own folder: it reads and rewrites nothing older, and a repeated
+    merge replaces its own folder. Reading a version takes the folders up to its
+    day and keeps each transaction's newest valid row.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, customers: DataFrame):
+        self.spark, self.path, self.customers = spark, path, customers
+
+    def merge(self, valid_batch: DataFrame, day: int) -> None:
+        """Add one day, named yyyyMMdd; 0 names the initial load."""
+        joined = sales.survivors(valid_batch).join(self.customers.withColumn(MATCHED, F.lit(True)), "customer_id", "left")
+        rows = joined.select(*sales.ENRICHED_COLUMNS, F.coalesce(F.col(MATCHED), F.lit(False)).alias(MATCHED))
+        overwrite_table(rows, f"{self.path}/data/{DAY}={day}")
+
+    def as_of(self, day: int | None = None) -> DataFrame:
+        """The enriched table after the merge of ``day``; by default after the latest."""
+        stored = read_table(self.spark, f"{self.path}/data")
+        if day is not None:
+            stored = stored.where(F.col(DAY) <= day)
+        # A sale has a row per matching customer row, all of equal rank.
+        newest = F.rank().over(Window.partitionBy("txn_id").orderBy(*sales.survivor_order()))
+        return enriched_view(stored.withColumn("__rank", newest).where("__rank = 1"))
+
+
+def daily_incremental_load(raw: DataFrame, shoppers: DataFrame, path: str, start: str) -> DataFrame:
     """Enriched sales over rows landed before ``start``, then one merge per later
-    UTC landing date in order. Returns the enriched table."""
+    UTC landing date. Returns the enriched table."""
     spark = raw.sparkSession
-    customers = sales.clean_shoppers(shoppers)
-    store = SalesMergeStore(spark, path, customers, block_size)
-    start_ts = F.lit(start).cast("timestamp")
-    store.initial_load(sales.valid_purchases(raw.where(F.col("landed_at") < start_ts)))
+    customers = write_and_read(sales.clean_shoppers(shoppers), f"{path}/customers")
+    table, start_ts = DailySalesTable(spark, path, customers), F.lit(start).cast("timestamp")
+    version = _next_history_version(spark, path)
+    table.merge(sales.valid_purchases(raw.where(F.col("landed_at") < start_ts)), 0)
+    record_write(spark, path, version, "WRITE", {"before": start}, f"{path}/data/{DAY}=0")
     later = raw.where(F.col("landed_at") >= start_ts)
-    # (landing date, txn block) pairs of all later valid rows, in one pass:
-    # bounded by the calendar times the few blocks a day touches.
-    pairs = _blocked(sales.valid_purchases(later), block_size).select(
-        F.to_date("landed_at").alias("d"), BLOCK).distinct().collect()
-    touched: dict = {}
-    for d, block in pairs:
-        touched.setdefault(d, []).append(block)
-    for day in landing_days(later):
-        store.merge(sales.valid_purchases(later.where(landed_on(day))), day.strftime("%Y%m%d"),
-                    touched=sorted(touched.get(day, [])))
-    return enriched_view(store.table())
+    name = lambda day: int(day.strftime("%Y%m%d"))
+    for day in in_order(landing_days(later), lambda day: table.merge(sales.valid_purchases(later.where(landed_on(day))), name(day))):
+        version += 1
+        record_write(spark, path, version, "MERGE", {"day": str(day)}, f"{path}/data/{DAY}={name(day)}")
+    return table.as_of()
 
 
 # --------------------------------------------------------------------------
@@ -238,7 +271,7 @@ def append_raw_runs_job(spark: SparkSession, folder: str, table: str | None = No
     runs = load_runs(raw, table)
     if runs:
         load_runs(raw, table, runs=[runs[-1]])
-    return read_table(spark, table).select(*raw.columns, RUN, "_ingestion_timestamp", "_source_file_path")
+    return read_table(spark, table).select(*raw.columns, F.col(RUN).cast("string").alias(RUN), "_ingestion_timestamp", "_source_file_path")
 
 
 def daily_incremental_sales_load_job(spark: SparkSession, folder: str, path: str | None = None,
@@ -301,7 +334,7 @@ def table_write_history_job(spark: SparkSession, folder: str, table: str | None
     later = sales.valid_purchases(raw.where(F.col("landed_at") > F.lit(cut).cast("timestamp")))
     merged = keep_latest(current.unionByName(later), ["txn_id"], sales.survivor_order())
     write_version(merged, table, "MERGE", {"keys": ["txn_id"], "after": cut})
-    write_version(read_version(spark, table).repartition(4), table, "OPTIMIZE", {"files": 4})
+    write_version(read_version(spark, table).hint("rebalance"), table, "OPTIMIZE", {"files": "sized by the session"})
     return write_history(spark, table)
 
 

@@ -69,7 +69,8 @@ def quarantine_purchases_job(spark: SparkSession, folder: str, out: str | None =
     out = out or fresh_dir(spark, "purchases_quarantine")
     routed = route_purchases(source_table(spark, folder, "purchases"), source_table(spark, folder, "shoppers"))
     overwrite_table(routed, out, partition_by=[ROUTE])
-    return read_table(spark, f"{out}/{ROUTE}=quarantine").select(*RAW_PURCHASE_COLUMNS, "reasons")
+    written = spark.read.schema(routed.schema).parquet(out)
+    return written.where(F.col(ROUTE) == "quarantine").select(*RAW_PURCHASE_COLUMNS, "reasons")
 
 
 def drop_exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

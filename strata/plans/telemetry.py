@@ -216,12 +216,13 @@ def battery_swaps(cleaned: DataFrame, min_rise: int = 20) -> DataFrame:
     """Per device and UTC day: battery swaps, i.e. consecutive cleaned readings of
     the device where the level rises by at least ``min_rise`` points (batteries
     drain steadily and jump back towards 100 when swapped). Days without a swap
-    are absent; readings with a NULL level never count.
+    are absent. Levels that are NULL or outside 0-100 are sensor faults: they are
+    left out first, so the return from one is no swap and a swap across one counts.
 
     Uses the same (device, day)-bucketed neighbour operator as
     :func:`reporting_gaps`, so no device's history sits in one task.
     """
-    points = cleaned.select(
+    points = cleaned.where(F.col("battery_level").between(0, 100)).select(
         "device_id", "timestamp", F.struct("device_id", "battery_level").alias("__point"))
     paired = ordered_neighbours(
         points,
@@ -347,8 +348,10 @@ def quarantine_readings_job(spark: SparkSession, folder: str, out: str | None =
     out = out or fresh_dir(spark, "readings_quarantine")
     raw = _readings(spark, folder)
     corrupt, rules = reading_rules()
-    overwrite_table(route_by_rules(raw, rules, exclusive=corrupt), out, partition_by=[ROUTE])
-    return read_table(spark, f"{out}/{ROUTE}=quarantine").select(*raw.columns, "reasons")
+    routed = route_by_rules(raw, rules, exclusive=corrupt)
+    overwrite_table(routed, out, partition_by=[ROUTE])
+    written = spark.read.schema(routed.schema).parquet(out)
+    return written.where(F.col(ROUTE) == "quarantine").select(*raw.columns, "reasons")
 
 
 def telemetry_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -472,7 +475,7 @@ DAILY_BATTERY_SWAPS_SQL = f"""
 SELECT device_id, CAST("timestamp" AS DATE) AS day, count(*) AS swaps, max(battery_level) AS max_level_after_swap
 FROM (SELECT device_id, "timestamp", battery_level,
              lag(battery_level) OVER (PARTITION BY device_id ORDER BY "timestamp") AS prev_level
-      FROM ({TELEMETRY_CLEANED_SQL}) c)
+      FROM ({TELEMETRY_CLEANED_SQL}) c WHERE battery_level BETWEEN 0 AND 100)
 WHERE battery_level - prev_level >= 20
 GROUP BY 1, 2
 """

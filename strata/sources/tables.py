@@ -28,9 +28,10 @@ def source_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _norm(path: str) -> str:
-    p = re.sub(r"^file:(//)?", "", path)
-    return "/" + p.strip("/")
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that two spellings of one folder are equal."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return fs.makeQualified(jpath).toString().rstrip("/")
 
 
 def input_paths(df: DataFrame) -> list[str]:
@@ -51,7 +52,7 @@ def input_paths(df: DataFrame) -> list[str]:
         except Exception:  # not a file relation
             continue
         while paths.hasNext():
-            roots.append(_norm(paths.next().toString()))
+            roots.append(_qualified(df.sparkSession, paths.next().toString()))
     return roots
 
 
@@ -60,7 +61,7 @@ class SelfOverwriteError(RuntimeError):
 
 
 def refuse_self_overwrite(df: DataFrame, path: str) -> None:
-    target = _norm(path)
+    target = _qualified(df.sparkSession, path)
     for f in input_paths(df):
         if f == target or f.startswith(target + "/") or target.startswith(f + "/"):
             raise SelfOverwriteError(f"refusing to overwrite {path}: the plan being written reads {f}")
@@ -88,11 +89,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: s
     When ``df`` reads the partitions it replaces (``reads_target``), it is first
     written to a staging folder beside the table and the partitions are replaced
     from there; the staging folder, made by this call, is removed afterwards.
+    Without rows there is nothing to replace, and the table stays as it is.
     """
     if reads_target:
         staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
         df.write.format(fmt).mode("overwrite").partitionBy(*partition_by).save(staging)
-        replace_partitions(read_table(df.sparkSession, staging, fmt), path, partition_by, fmt)
+        if any(name.startswith(f"{partition_by[0]}=") for name in _list_names(df.sparkSession, staging)):
+            replace_partitions(df.sparkSession.read.format(fmt).schema(df.schema).load(staging), path, partition_by, fmt)
         fs, jpath = _hadoop_fs(df.sparkSession, staging)
         fs.delete(jpath, True)
         return

@@ -65,10 +65,10 @@ def test_write_history_lists_every_write(spark, data_root, scratch):
     assert [(h.version, h.operation) for h in hist] == [(2, "OPTIMIZE"), (1, "MERGE"), (0, "WRITE")]
 
 
-def test_daily_merges_with_small_blocks_equal_full_rebuild(spark, data_root, scratch):
+def test_daily_merges_equal_full_rebuild_on_every_day(spark, data_root, scratch):
     raw = spark.read.parquet(f"{data_root}/sf0.001/purchases.parquet")
     shoppers = spark.read.parquet(f"{data_root}/sf0.001/shoppers.parquet")
-    out = incremental.daily_incremental_load(raw, shoppers, f"{scratch}/inc", "2026-11-15 00:00:00", block_size=300)
+    out = incremental.daily_incremental_load(raw, shoppers, f"{scratch}/inc", "2026-11-15 00:00:00")
     full = sales.enriched_from_raw(raw, shoppers)
 
     def bag(df):
@@ -77,7 +77,11 @@ def test_daily_merges_with_small_blocks_equal_full_rebuild(spark, data_root, scr
     merged = bag(out)
     assert merged == bag(full)
     # replaying a day's merge changes nothing
-    store = incremental.SalesMergeStore(spark, f"{scratch}/inc", sales.clean_shoppers(shoppers), 300)
+    table = incremental.DailySalesTable(spark, f"{scratch}/inc", sales.clean_shoppers(shoppers))
     day = incremental.landing_days(raw)[-3]
-    store.merge(sales.valid_purchases(raw.where(incremental.landed_on(day))), "replay")
-    assert bag(incremental.enriched_view(store.table())) == merged
+    name = int(day.strftime("%Y%m%d"))
+    table.merge(sales.valid_purchases(raw.where(incremental.landed_on(day))), name)
+    assert bag(table.as_of()) == merged
+    # an earlier version stays readable
+    until = raw.where(F.to_date("landed_at") <= F.lit(day))
+    assert bag(table.as_of(name)) == bag(sales.enriched_from_raw(until, shoppers))
