@@ -145,18 +145,17 @@ def segments(texts: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFram
     named = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     chosen = saved(classes.join(named, "class").select("class", F.col("first").alias("doc")), "compared-classes")
     found = texts.join(broadcast_if_small(chosen), "doc")
-    return saved(found.select("class", F.posexplode(F.arrow_udf(fragments, "array<array<long>>")("text")).alias("fragment", "shingles")), "shingle-fragments")
+    return saved(found.select("class", F.arrow_udf(fragments, "array<array<long>>")("text").alias("shingles")), "shingle-fragments")
 
 
-def linked(pairs: DataFrame, segments: DataFrame) -> DataFrame:
+def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those candidate pairs (``a``, ``b``) that overlap by 80 %; counts per fragment are summed per pair."""
-    of = lambda side: segments.select(F.col("class").alias(side), "fragment", F.col("shingles").alias(f"in_{side}"))
-    cut = pairs.select("a", "b", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))).alias("fragment"))
-    partial = cut.join(of("a"), ["a", "fragment"]).join(of("b"), ["b", "fragment"])
-    partial = partial.select("a", "b", "fragment", (F.size("in_a") + F.size("in_b")).alias("sizes"), F.size(F.array_intersect("in_a", "in_b")).alias("common"))
-    partial = partial.dropDuplicates(["a", "b", "fragment"])  # a repeated row brings its fragments twice
-    summed = partial.groupBy("a", "b").agg(F.sum("common").alias("common"), F.sum("sizes").alias("sizes"))
-    return summed.where("100 * common >= 80 * (sizes - common)").select("a", "b")
+    met = pairs.join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b")
+    total = lambda parts: F.aggregate(parts, F.lit(0), lambda n, part: n + part)
+    common = total(F.zip_with("in_a", "in_b", lambda x, y: F.size(F.array_intersect(x, y))))
+    sizes = total(F.zip_with("in_a", "in_b", lambda x, y: F.size(x) + F.size(y)))
+    counted = met.select("a", "b", common.alias("common"), sizes.alias("sizes"))
+    return counted.where("100 * common >= 80 * (sizes - common)").select("a", "b").distinct()
 
 
 #: Whether two sets can still overlap by 80 % if this is the first leading shingle that they share.
