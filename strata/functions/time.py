@@ -31,14 +31,17 @@ def _shape(fmt: str) -> str:
     return _SHAPES[fmt]
 
 
-def parse_exact_timestamp(c: Column, fmt: str = EXACT_TIMESTAMP) -> Column:
+def parse_exact_timestamp(c: Column, fmt: str = EXACT_TIMESTAMP, strict: bool = False) -> Column:
     """Text -> timestamp only when the text has exactly the form ``fmt``; else NULL.
 
-    Lenient by design: bad text gives NULL rather than failing the job.
+    With ``strict``, other text fails the job instead; NULL stays NULL.
     """
     # A plain cast reads this one form much faster than a pattern does.
     parsed = c.try_cast("timestamp") if fmt == EXACT_TIMESTAMP else F.try_to_timestamp(c, F.lit(fmt))
-    return F.when(c.rlike(_shape(fmt)), parsed)
+    exact = F.when(c.rlike(_shape(fmt)), parsed)
+    if not strict:
+        return exact
+    return F.when(exact.isNotNull() | c.isNull(), exact).otherwise(F.raise_error(F.concat(F.lit(f"not of the form {fmt}: "), c)))
 
 
 def parse_date_formats(c: Column, formats: Sequence[str]) -> Column:

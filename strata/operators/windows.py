@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,29 @@ def group_total(df: DataFrame, keys: Sequence[str], value: str, total: str) -> D
     return df.join(sums, cond, "left").select(df["*"], sums[total])
 
 
+def _outside_values(edges: DataFrame, names: list[str], within: int) -> DataFrame:
+    """For every bucket the value before its first row (``__before``) and after its last (``__after``).
+
+    A window orders only the last bucket column, inside the earlier ones; buckets
+    at its ends look at their neighbours one level up. The top window holds one
+    row per value of the first ordered column, however many buckets there are.
+    """
+    *outer, last = names
+    w = Window.partitionBy(*outer).orderBy(F.col(last).asc_nulls_first())
+    found = edges.select(*names, F.lag("__last").over(w).alias("__before"), F.lead("__first").over(w).alias("__after"))
+    if len(outer) <= within:
+        return found
+    place = F.struct(last)
+    whole = edges.groupBy(*outer).agg(F.min_by("__first", place).alias("__first"), F.max_by("__last", place).alias("__last"))
+    above = _outside_values(whole, outer, within).toDF(*[f"__o{n}" for n in outer], "__earlier", "__later")
+    same = reduce(and_, [F.col(n).eqNullSafe(F.col(f"__o{n}")) for n in outer])
+    return found.join(above, same).select(
+        *names,
+        F.coalesce("__before", "__earlier").alias("__before"),
+        F.coalesce("__after", "__later").alias("__after"),
+    )
+
+
 def ordered_neighbours(
     df: DataFrame,
     buckets: Sequence[Column],
@@ -63,20 +88,13 @@ def ordered_neighbours(
             "__lead": F.lead(value, 1).over(w),
         }
     )
+    # Values are wrapped in structs, so that a missing neighbour differs from a NULL one.
+    wrapped = F.struct(F.col(value).alias("v"))
     edges = inner.where((F.col(pos) == 1) | (F.col(pos) == F.col(cnt))).groupBy(*names).agg(
-        F.max_by(F.col(value), F.when(F.col(pos) == 1, 1).otherwise(0)).alias("__first"),
-        F.max_by(F.col(value), F.when(F.col(pos) == F.col(cnt), 1).otherwise(0)).alias("__last"),
-    )
-    # One row per bucket: the edge window runs over buckets only, and per
-    # sequence when ``within`` names the sequence columns.
-    ew = Window.partitionBy(*names[:within]).orderBy(*[F.col(n).asc_nulls_first() for n in names[within:]])
-    edges = edges.select(
-        *[F.col(n).alias(f"__e{n}") for n in names],
-        F.lag("__last", 1).over(ew).alias("__before"),
-        F.lag(F.lit(1), 1).over(ew).isNotNull().alias("__has_before"),
-        F.lead("__first", 1).over(ew).alias("__after"),
-        F.lead(F.lit(1), 1).over(ew).isNotNull().alias("__has_after"),
+        F.max_by(wrapped, F.when(F.col(pos) == 1, 1).otherwise(0)).alias("__first"),
+        F.max_by(wrapped, F.when(F.col(pos) == F.col(cnt), 1).otherwise(0)).alias("__last"),
     )
+    edges = _outside_values(edges, names, within).toDF(*[f"__e{n}" for n in names], "__before", "__after")
     # The edge table has one row per bucket; adaptive execution broadcasts it
     # when its measured size is small and shuffles it otherwise.
     cond = None
@@ -86,12 +104,12 @@ def ordered_neighbours(
     joined = inner.join(edges, cond, "left")
     prev_v = (
         F.when(F.col(pos) > 1, F.col("__lag"))
-        .when(F.col("__has_before"), F.col("__before"))
+        .when(F.col("__before").isNotNull(), F.col("__before.v"))
         .otherwise(default)
     )
     next_v = (
         F.when(F.col(pos) < F.col(cnt), F.col("__lead"))
-        .when(F.col("__has_after"), F.col("__after"))
+        .when(F.col("__after").isNotNull(), F.col("__after.v"))
         .otherwise(default)
     )
     return joined.withColumns({prev_name: prev_v, next_name: next_v}).select(*df.columns, prev_name, next_name)

@@ -5,7 +5,7 @@ None of these rewrite more than they must:
 
 * a raw append writes the folder of its run only;
 * the daily sales merge writes the folder of its day only;
-* backfills write a new version of a (small, aggregated) report table.
+* a backfill writes the rows of its range only.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from strata.operators import keep_latest, replace_range, snapshot_as_of
 from strata.plans import sales, telemetry
 from strata.session import fresh_dir, use_job_settings
 from strata.sources.tables import (
+    gathered,
     overwrite_table,
     read_table,
     read_version,
@@ -122,7 +123,7 @@ def _store_rows(surviving: DataFrame, customers: DataFrame) -> DataFrame:
     joined = surviving.join(customers.withColumn(MATCHED, F.lit(True)), "customer_id", "left")
     rows = joined.select(*sales.ENRICHED_COLUMNS, F.coalesce(F.col(MATCHED), F.lit(False)).alias(MATCHED), BLOCK)
     # Sorted by sale time inside each file, so date filters can skip row groups.
-    return rows.sortWithinPartitions(BLOCK, "txn_timestamp")
+    return gathered(rows, [BLOCK]).sortWithinPartitions(BLOCK, "txn_timestamp")
 
 
 def enriched_view(store: DataFrame) -> DataFrame:
@@ -136,11 +137,10 @@ class SalesMergeStore:
     ``txn_id`` rises with time, so a day's new sales fill the newest blocks and
     late corrections touch a few recent ones; a merge rewrites only those. The
     block size bounds both the rewrite per merge and the number of partition
-    folders (ten million ids per block keeps folders in the thousands even at
-    tens of billions of sales).
+    folders: choose it near the number of sales in a few days.
     """
 
-    def __init__(self, spark: SparkSession, path: str, customers: DataFrame, block_size: int = 10_000_000):
+    def __init__(self, spark: SparkSession, path: str, customers: DataFrame, block_size: int = 1_000_000):
         self.spark, self.path, self.customers, self.block_size = spark, path, customers, block_size
 
     def initial_load(self, valid: DataFrame) -> None:
@@ -245,13 +245,29 @@ def daily_incremental_load(raw: DataFrame, shoppers: DataFrame, path: str, start
 # backfills of report tables
 
 
-def backfill_report(table: str, fresh: DataFrame, column: str, start, end, parameters: dict) -> DataFrame:
-    """Write a new version of a report: rows of ``column`` in ``[start, end)`` come
-    from ``fresh`` (dates or hours with no data left disappear), all others stay."""
-    spark = fresh.sparkSession
-    current = read_version(spark, table)
-    write_version(replace_range(current, fresh, column, start, end), table, "BACKFILL", parameters)
-    return read_version(spark, table)
+def report_table(spark: SparkSession, table: str, column: str) -> DataFrame:
+    """A report after its latest write.
+
+    A backfill holds the rows of its range only and hides older rows of that
+    range; a full write hides everything before it.
+    """
+    report = None
+    for write in write_history(spark, table).orderBy("version").collect():
+        rows = read_table(spark, write.path)
+        if write.operation == "BACKFILL":
+            start, end = (F.lit(write.operationParameters[k]).cast(rows.schema[column].dataType) for k in ("start", "end"))
+            rows = replace_range(report, rows, column, start, end)
+        report = rows
+    return report
+
+
+def backfill_report(table: str, fresh: DataFrame, column: str, start: str, end: str) -> DataFrame:
+    """Replace a report's rows of ``column`` in ``[start, end)`` by those of ``fresh``.
+
+    Dates or hours with no data left disappear. Only the range is written.
+    """
+    write_version(fresh, table, "BACKFILL", {"start": start, "end": end})
+    return report_table(fresh.sparkSession, table, column)
 
 
 # --------------------------------------------------------------------------
@@ -285,7 +301,7 @@ def daily_incremental_sales_load_job(spark: SparkSession, folder: str, path: str
 def backfill_daily_sales_job(spark: SparkSession, folder: str, table: str | None = None,
                              start: str = "2026-03-01", end: str = "2026-04-01") -> DataFrame:
     """Builds the daily report, backfills ``[start, end)`` from the current enriched
-    sales as a new report version, and returns the backfilled rows."""
+    sales, and returns the backfilled rows."""
     use_job_settings(spark)
     table = table or fresh_dir(spark, "daily_sales_report")
     enriched = sales.enriched_from_raw(source_table(spark, folder, "purchases"),
@@ -293,7 +309,7 @@ def backfill_daily_sales_job(spark: SparkSession, folder: str, table: str | None
     write_version(sales.daily_sales(enriched), table, "WRITE", {"report": "daily_sales"})
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     fresh = sales.daily_sales(enriched.where((F.to_date("txn_timestamp") >= lo) & (F.to_date("txn_timestamp") < hi)))
-    out = backfill_report(table, fresh, "txn_date", lo, hi, {"start": start, "end": end})
+    out = backfill_report(table, fresh, "txn_date", start, end)
     return out.where((F.col("txn_date") >= lo) & (F.col("txn_date") < hi))
 
 
@@ -318,7 +334,7 @@ def backfill_hourly_device_stats_job(spark: SparkSession, folder: str, table: st
     in_range = ((ts >= F.lit(first_hour)) & (ts < F.lit(past_last))
                 & (F.date_trunc("hour", ts) >= lo) & (F.date_trunc("hour", ts) < hi))
     fresh = telemetry.hourly_device_stats(cleaned.where(in_range))
-    out = backfill_report(table, fresh, "hour", lo, hi, {"start": start, "end": end})
+    out = backfill_report(table, fresh, "hour", start, end)
     return out.where((F.col("hour") >= lo) & (F.col("hour") < hi))
 
 

@@ -57,20 +57,22 @@ VALID_COLUMNS = ENRICHED_COLUMNS[:8]
 # cleaned layer
 
 
-def valid_purchases(raw: DataFrame) -> DataFrame:
+def valid_purchases(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Typed sales rows that have a transaction, a customer, a quantity and a positive amount.
 
     The sale time parses only in the exact form ``yyyy-MM-dd HH:mm:ss``; other text
-    gives a NULL time but keeps the row. NaN amounts pass (NaN sorts above every
-    number), zero or negative quantities pass, unparseable lines fail (no txn_id).
+    gives a NULL time but keeps the row, or fails the job if ``strict``. NaN amounts
+    pass (NaN sorts above every number), zero or negative quantities pass,
+    unparseable lines fail (no txn_id).
     """
+    quantity = F.col("quantity")
     typed = raw.select(
         "txn_id",
         "customer_id",
         "product_id",
-        F.col("quantity").try_cast("int").alias("quantity"),
+        (quantity.cast("int") if strict else quantity.try_cast("int")).alias("quantity"),
         "amount",
-        parse_exact_timestamp(F.col("txn_timestamp"), EXACT_TIMESTAMP).alias("txn_timestamp"),
+        parse_exact_timestamp(F.col("txn_timestamp"), EXACT_TIMESTAMP, strict).alias("txn_timestamp"),
         "landed_at",
         "file_name",
     )

@@ -37,43 +37,51 @@ CLEANED_COLUMNS = ["device_id", "timestamp", "temperature_c", "humidity", "batte
 HOURLY_COLUMNS = ["device_id", "hour", "avg_temp_c", "avg_humidity", "min_battery_level", "readings_count"]
 
 
-def _temp_ok(t: Column) -> Column:
-    return t.isNotNull() & ~F.isnan(t) & (t > F.lit(TEMP_LOW_F)) & (t < F.lit(TEMP_HIGH_F))
+Bounds = tuple[float, float]
 
 
-def _humidity_ok(h: Column) -> Column:
-    return h.isNotNull() & ~F.isnan(h) & (h >= F.lit(HUMIDITY_LOW)) & (h <= F.lit(HUMIDITY_HIGH))
+def _temp_ok(t: Column, bounds: Bounds = (TEMP_LOW_F, TEMP_HIGH_F)) -> Column:
+    return t.isNotNull() & ~F.isnan(t) & (t > F.lit(bounds[0])) & (t < F.lit(bounds[1]))
 
 
-def typed_readings(raw: DataFrame) -> DataFrame:
+def _humidity_ok(h: Column, bounds: Bounds = (HUMIDITY_LOW, HUMIDITY_HIGH)) -> Column:
+    return h.isNotNull() & ~F.isnan(h) & (h >= F.lit(bounds[0])) & (h <= F.lit(bounds[1]))
+
+
+def typed_readings(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """Readings with typed columns; values that do not parse are NULL, or fail the job if ``strict``."""
+    battery = F.col("battery_level")
     return raw.select(
         "device_id",
-        parse_exact_timestamp(F.col("timestamp")).alias("timestamp"),
+        parse_exact_timestamp(F.col("timestamp"), strict=strict).alias("timestamp"),
         "temperature_f",
         "humidity",
-        F.col("battery_level").try_cast("int").alias("battery_level"),
+        (battery.cast("int") if strict else battery.try_cast("int")).alias("battery_level"),
         "landed_at",
         "file_name",
     )
 
 
-def reading_is_valid(typed: DataFrame) -> Column:
+def reading_is_valid(typed: DataFrame, temperature_f: Bounds = (TEMP_LOW_F, TEMP_HIGH_F),
+                     humidity: Bounds = (HUMIDITY_LOW, HUMIDITY_HIGH)) -> Column:
     return (
         F.col("device_id").isNotNull()
         & F.col("timestamp").isNotNull()
-        & _temp_ok(F.col("temperature_f"))
-        & _humidity_ok(F.col("humidity"))
+        & _temp_ok(F.col("temperature_f"), temperature_f)
+        & _humidity_ok(F.col("humidity"), humidity)
     )
 
 
-def valid_readings(raw: DataFrame) -> DataFrame:
+def valid_readings(raw: DataFrame, temperature_f: Bounds = (TEMP_LOW_F, TEMP_HIGH_F),
+                   humidity: Bounds = (HUMIDITY_LOW, HUMIDITY_HIGH), strict: bool = False) -> DataFrame:
     """Typed readings with a device, an exact timestamp and plausible values.
 
+    Temperatures must lie between their bounds, humidity may also equal them.
     Battery is not checked: NULL and negative levels pass. NULL or NaN
     temperature or humidity fails.
     """
-    typed = typed_readings(raw)
-    return typed.where(reading_is_valid(typed))
+    typed = typed_readings(raw, strict)
+    return typed.where(reading_is_valid(typed, temperature_f, humidity))
 
 
 # Newest delivery first; the remaining columns make the survivor unique.
@@ -142,23 +150,22 @@ def device_last_seen(cleaned: DataFrame) -> DataFrame:
 
 
 def device_anomaly_counts(raw: DataFrame) -> DataFrame:
-    """Per device: raw rows, rows failing validation, temperature spikes, dropped duplicates."""
+    """Per device: raw rows, rows failing validation, temperature spikes, dropped duplicates.
+
+    One scan and two aggregates: cleaning keeps one valid row per device and time,
+    so the others of that time are duplicates. Invalid rows share the NULL time.
+    """
     typed = typed_readings(raw).where(F.col("device_id").isNotNull())
     t = F.col("temperature_f")
     spike = t.isNotNull() & ~F.isnan(t) & ((t <= F.lit(TEMP_LOW_F)) | (t >= F.lit(TEMP_HIGH_F)))
-    per_raw = typed.groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count(F.when(~reading_is_valid(typed), True)).alias("invalid_rows"),
-        F.count(F.when(spike, True)).alias("spike_rows"),
-        F.count(F.when(reading_is_valid(typed), True)).alias("__valid"),
-    )
-    kept = telemetry_cleaned(raw).groupBy("device_id").agg(F.count(F.lit(1)).alias("__kept"))
-    return per_raw.join(kept, "device_id", "left").select(
-        "device_id",
-        "raw_rows",
-        "invalid_rows",
-        "spike_rows",
-        (F.col("__valid") - F.coalesce(F.col("__kept"), F.lit(0))).alias("duplicate_rows"),
+    at = F.when(reading_is_valid(typed), F.col("timestamp")).alias("__at")
+    per_time = typed.groupBy("device_id", at).agg(F.count(F.lit(1)).alias("__rows"), F.count_if(spike).alias("__spikes"))
+    total = lambda valid, n: F.coalesce(F.sum(F.when(F.col("__at").isNotNull() == valid, n)), F.lit(0))
+    return per_time.groupBy("device_id").agg(
+        F.sum("__rows").alias("raw_rows"),
+        total(False, F.col("__rows")).alias("invalid_rows"),
+        F.sum("__spikes").alias("spike_rows"),
+        total(True, F.col("__rows") - 1).alias("duplicate_rows"),
     )
 
 

@@ -82,6 +82,15 @@ def write_and_read(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     return read_table(df.sparkSession, path, fmt)
 
 
+def gathered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Bring the rows of each partition folder together before a write.
+
+    Otherwise every task writes a file into every folder. Adaptive execution
+    splits folders that are too large for one task.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
                        reads_target: bool = False) -> None:
     """Dynamic partition overwrite: only partitions present in ``df`` are replaced.

@@ -1,8 +1,9 @@
 """Hourly device statistics maintained on the reading stream.
 
-Native stateful streaming: readings are deduplicated per (device, timestamp)
-within the watermark and aggregated in one-hour event-time windows; an hour is
-emitted once the watermark passes its end, so each hour is written exactly once.
+Native stateful streaming: of each device's readings with one timestamp the latest
+delivery within the watermark counts, and these are aggregated in one-hour
+event-time windows. An hour is emitted once the watermark passes its end, so each
+hour is written exactly once.
 """
 
 from __future__ import annotations
@@ -15,15 +16,19 @@ from strata.plans import telemetry
 
 
 def hourly_stats_stream(raw_stream: DataFrame, delay: str = "3 days") -> DataFrame:
+    # The largest struct is the row that the batch job keeps: the latest delivery first.
+    delivery = F.struct("landed_at", "file_name", "temperature_c", "humidity", "battery_level")
+    # Reading times are whole seconds, so a window of one second is one reading time.
     cleaned = (
         telemetry.to_celsius(telemetry.valid_readings(raw_stream))
         .withWatermark("timestamp", delay)
-        .dropDuplicatesWithinWatermark(["device_id", "timestamp"])
+        .groupBy("device_id", F.window("timestamp", "1 second").alias("second"))
+        .agg(F.max(delivery).alias("kept"))
     )
-    agg = cleaned.groupBy("device_id", F.window("timestamp", "1 hour").alias("w")).agg(
-        rounded_mean(F.col("temperature_c"), 2).alias("avg_temp_c"),
-        rounded_mean(F.col("humidity"), 2).alias("avg_humidity"),
-        F.min("battery_level").alias("min_battery_level"),
+    agg = cleaned.groupBy("device_id", F.window(F.window_time("second"), "1 hour").alias("w")).agg(
+        rounded_mean(F.col("kept.temperature_c"), 2).alias("avg_temp_c"),
+        rounded_mean(F.col("kept.humidity"), 2).alias("avg_humidity"),
+        F.min("kept.battery_level").alias("min_battery_level"),
         F.count(F.lit(1)).alias("readings_count"),
     )
     return agg.select("device_id", F.col("w.start").alias("hour"), "avg_temp_c", "avg_humidity",
