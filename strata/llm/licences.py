@@ -142,8 +142,11 @@ def licence_notices(docs: DataFrame, sample: int = 2_000, least_similarity: floa
     """
     text_session(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    first = texts.where("text IS NOT NULL").select(F.xxhash64("doc_id").alias("h"), F.substring_index("text", "\n", 1).alias("p"))
-    ordinary = [r.p[:2000].encode() for r in first.select("h", F.substring("p", 1, 2000).alias("p")).orderBy("h", "p").limit(sample).collect()]
+    first = texts.where("text IS NOT NULL").select("doc_id", F.substring(F.substring_index("text", "\n", 1), 1, 2000).alias("p"))
+    # Every task sends its first rows to the driver. Only hashes that can be among the first of all are let through.
+    share = min(1.0, 4 * sample / max(1, texts.count()))
+    low = first.withColumn("h", F.xxhash64("doc_id", "p")).where(F.col("h") <= min(2**63 - 1, int(share * 2**64) - 2**63))
+    ordinary = [r.p.encode() for r in low.orderBy("h", "p").limit(sample).collect()]
     return texts.mapInArrow(scanned(fit_licences(ordinary), least_similarity), FOUND)
 
 
