@@ -3,7 +3,8 @@
 Markup is stripped into blocks of text, one per block element. Each block
 counts with the length of its text outside links; navigation, adverts, forms,
 comments and the like count zero, and so does what lies outside ``article`` or
-``main`` where a page has one. The lengths are summed over a sliding window. The
+``main`` where a page has one. A form or a named part that surrounds the text
+is its layout and takes nothing away but its own controls. The lengths are summed over a sliding window. The
 text surges where the window sums first pass a share of their peak, and dives
 where they last do; the blocks between are the main text.
 
@@ -15,7 +16,9 @@ block. Repeated rows give repeated results.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,32 +33,54 @@ RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe",
 #: Elements that stand inside a line of text.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-SIDE = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head"}
+SIDE = {"nav", "footer", "aside", "button", "menu", "dialog"}
+#: Elements that belong to the controls of a form around them.
+CONTROLS = {"label", "legend"}
 MAIN = {"article", "main"}
 #: Words in a class, id or role that mark what is not part of an article.
 SIDE_NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|login|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|widget)(?![a-z])""", re.I)
-HIDDEN = re.compile(r"""\shidden\b|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"']++))?""")
+UNSHOWN = re.compile(r"display\s*:\s*none", re.I)
 
+#: How far a region is from being main text: a form may surround a page, and so may an element whose name only looks like a side part.
+TEXT, FORM, NAMED, BESIDE, UNSEEN = range(5)
 WINDOW, SURGE = 3, 0.2
 
 
-def blocks(html: str) -> tuple[list[tuple[str, int, bool]], bool]:
-    """Per block its text, its length outside links and whether it lies in an article; and whether the page has one."""
+class Region(NamedTuple):
+    """A part of a page: how far it is from main text, whether it lies in an article, and how many side parts surround it."""
+
+    kind: int
+    inside: bool
+    depth: int
+    number: int
+
+
+def hidden(attributes: str) -> bool:
+    """Whether an element is not shown, by an attribute, a whole class name or its style."""
+    if not re.search("hidden|display", attributes, re.I):
+        return False
+    has = {x[1].lower(): (x[2] or "").strip("\"'").lower() for x in ATTRIBUTE.finditer(attributes)}
+    return "hidden" in has or has.get("aria-hidden") == "true" or "hidden" in has.get("class", "").split() or bool(UNSHOWN.search(has.get("style", "")))
+
+
+def blocks(html: str) -> list[tuple[str, int, Region]]:
+    """Per block its text, its length outside links and its region."""
     out, text, size, at = [], [], 0, 0
-    open_: list[tuple[str, bool, bool]] = []  # element, beside the main text, within an article
-    aside = inside = any_main = False
-    links = 0
+    open_: list[tuple[str, Region]] = []
+    here = page = Region(TEXT, False, 0, 0)
+    links = regions = 0
 
     def close_block():
         nonlocal text, size
         line = SPACE.sub(" ", unescape("".join(text))).strip()
-        if line and not aside:
-            out.append((line, size, inside))
+        if line:
+            out.append((line, size, here))
         text, size = [], 0
 
     def add(piece: str):
         nonlocal size
-        if not aside:
+        if here.kind != UNSEEN:
             text.append(piece)
             size += 0 if links else len(piece.strip())
 
@@ -71,7 +96,7 @@ def blocks(html: str) -> tuple[list[tuple[str, int, bool]], bool]:
                 close_block()
                 while open_.pop()[0] != name:
                     pass
-                aside, inside = open_[-1][1:] if open_ else (False, False)
+                here = open_[-1][1] if open_ else page
             elif name not in INLINE:
                 close_block()
         elif name in RAW:
@@ -80,25 +105,51 @@ def blocks(html: str) -> tuple[list[tuple[str, int, bool]], bool]:
         elif name == "br":
             add(" ")
         else:
-            side = name in SIDE or name == "header" and not inside or name not in ("html", "body", *MAIN) and bool(SIDE_NAME.search(found[3])) or bool(HIDDEN.search(found[3]))
+            kind = TEXT
+            if name not in ("html", "body"):
+                if hidden(found[3]):
+                    kind = UNSEEN
+                elif name in SIDE or name == "header" and not here.inside or name in CONTROLS and any(x[0] == "form" for x in open_):
+                    kind = BESIDE
+                elif name not in MAIN and SIDE_NAME.search(found[3]):
+                    kind = NAMED
+                elif name == "form":
+                    kind = FORM
             if name == "a":
                 links += 1
-            if name not in VOID and (name not in INLINE or side):
+            if name not in VOID and (name not in INLINE or kind):
                 close_block()
-                open_.append((name, aside or side, inside or name in MAIN))
-                aside, inside = open_[-1][1:]
-                any_main |= name in MAIN and not aside
+                if kind or name in MAIN:
+                    regions += 1
+                    main = name in MAIN and UNSEEN not in (kind, here.kind)
+                    here = Region(TEXT if main else max(kind, here.kind), here.inside or main, here.depth + (kind > TEXT), regions)
+                open_.append((name, here))
             elif name not in INLINE:
                 close_block()
     add(html[at:])
     close_block()
-    return out, any_main
+    return out
+
+
+def beside_nothing(found: list[tuple[str, int, Region]]) -> tuple[list[tuple[str, int, Region]], bool]:
+    """The blocks that can be main text, and whether they lie in articles.
+
+    Parts that surround most of the text are the page's layout. So the regions
+    with the fewest side parts around them count, unless they hold next to nothing.
+    """
+    has_main = any(x.inside and x.kind <= FORM for _, _, x in found)
+    able = [x for x in found if x[2].inside == has_main and x[2].kind <= (FORM if has_main else NAMED)]
+    held: Counter[Region] = Counter()
+    for _, size, region in able:
+        held[region] += size
+    depth = min((x.depth for x, n in held.items() if n >= SURGE * max(held.values())), default=0)
+    return [x for x in able if x[2].depth <= depth], has_main
 
 
 def between_surge_and_dive(html: str | None) -> str:
-    found, has_main = blocks(html or "")
+    found, has_main = beside_nothing(blocks(html or ""))
     if has_main:
-        return "\n".join(line for line, _, inside in found if inside)
+        return "\n".join(line for line, _, _ in found)
     sizes = [size for _, size, _ in found]
     sums = [sum(sizes[max(0, i - WINDOW // 2) : i + WINDOW // 2 + 1]) for i in range(len(sizes))]
     dense = [i for i, x in enumerate(sums) if sizes[i] and x >= SURGE * max(sums)]

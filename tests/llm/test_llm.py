@@ -146,6 +146,11 @@ def test_best_inner_products_equal_brute_force(spark):
     ("<main><p>a</p><div class='comments'><div>no</div><p>no</p></div><aside>no</aside><form>no</form><p>b<script>'</p>'</script></p></main>", "a\nb"),
     ("<ul><li><a>Home</a><li><a>News</a></ul><div>" + "long text " * 9 + "</div><p>short</p><div>" + "more text " * 9 + "</div>", ("long text " * 9).strip() + "\nshort\n" + ("more text " * 9).strip()),
     (None, ""), ("", ""), ("plain", "plain"), ("<article>", ""),
+    ("<form id='page'><label>Find</label><button>Go</button><article><p>whole</p></article></form>", "whole"),
+    ("<form id='page'><label>Find</label><p>" + "long text " * 9 + "</p></form>", ("long text " * 9).strip()),
+    ("<div class='layout has-sidebar'><main><p>whole text</p></main><div class='sidebar'><article>teaser</article></div></div>", "whole text"),
+    ("<body style='overflow: hidden'><article style='overflow: hidden'><p class='overflow-hidden'>whole</p><p class='a hidden'>no</p><p hidden>no</p></article>", "whole"),
+    ("<main><p>text</p><div id='comments'><article>no</article></div></main>", "text"),
 ])
 def test_main_text(page, text):
     assert main_text.between_surge_and_dive(page) == text
