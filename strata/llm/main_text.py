@@ -6,7 +6,8 @@ comments and the like count zero, and so does what lies outside ``article`` or
 ``main`` where a page has one. A form or a named part that surrounds the text
 is its layout and takes nothing away but its own controls. The lengths are summed over a sliding window. The
 text surges where the window sums first pass a share of their peak, and dives
-where they last do; the blocks between are the main text.
+where they last do; the blocks between are the main text, with the short
+paragraphs next to them in the same container or article.
 
 Nulls and odd rows: a null or empty page has an empty text. Unclosed elements
 end with the page or with an enclosing element; a page that is not HTML is one
@@ -32,6 +33,8 @@ SPACE = re.compile(r"[ \t\n\r\f\v\xa0]+")
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "select", "object"}
 #: Elements that stand inside a line of text.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that structure a text; the element around them is its container.
+TEXTUAL = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption table caption thead tbody tfoot tr td th".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 SIDE = {"nav", "footer", "aside", "button", "menu", "dialog"}
 #: Elements that belong to the controls of a form around them.
@@ -56,6 +59,15 @@ class Region(NamedTuple):
     number: int
 
 
+class Block(NamedTuple):
+    """A line of text, its length outside links, its region, and the numbers of its element and of the container around that."""
+
+    line: str
+    size: int
+    region: Region
+    holders: set[int]
+
+
 def hidden(attributes: str) -> bool:
     """Whether an element is not shown, by an attribute, a whole class name or its style."""
     if not re.search("hidden|display", attributes, re.I):
@@ -64,18 +76,19 @@ def hidden(attributes: str) -> bool:
     return "hidden" in has or has.get("aria-hidden") == "true" or "hidden" in has.get("class", "").split() or bool(UNSHOWN.search(has.get("style", "")))
 
 
-def blocks(html: str) -> list[tuple[str, int, Region]]:
-    """Per block its text, its length outside links and its region."""
+def blocks(html: str) -> list[Block]:
+    """All blocks of text that a page shows."""
     out, text, size, at = [], [], 0, 0
-    open_: list[tuple[str, Region]] = []
+    open_: list[tuple[str, Region, int]] = []
     here = page = Region(TEXT, False, 0, 0)
-    links = regions = 0
+    links = elements = 0
 
     def close_block():
         nonlocal text, size
         line = SPACE.sub(" ", unescape("".join(text))).strip()
         if line:
-            out.append((line, size, here))
+            around = (number for name, _, number in reversed(open_[:-1]) if name not in TEXTUAL)
+            out.append(Block(line, size, here, {open_[-1][2] if open_ else 0, next(around, 0)}))
         text, size = [], 0
 
     def add(piece: str):
@@ -119,11 +132,11 @@ def blocks(html: str) -> list[tuple[str, int, Region]]:
                 links += 1
             if name not in VOID and (name not in INLINE or kind):
                 close_block()
+                elements += 1
                 if kind or name in MAIN:
-                    regions += 1
                     main = name in MAIN and UNSEEN not in (kind, here.kind)
-                    here = Region(TEXT if main else max(kind, here.kind), here.inside or main, here.depth + (kind > TEXT), regions)
-                open_.append((name, here))
+                    here = Region(TEXT if main else max(kind, here.kind), here.inside or main, here.depth + (kind > TEXT), elements)
+                open_.append((name, here, elements))
             elif name not in INLINE:
                 close_block()
     add(html[at:])
@@ -131,29 +144,40 @@ def blocks(html: str) -> list[tuple[str, int, Region]]:
     return out
 
 
-def beside_nothing(found: list[tuple[str, int, Region]]) -> tuple[list[tuple[str, int, Region]], bool]:
+def beside_nothing(found: list[Block]) -> tuple[list[Block], bool]:
     """The blocks that can be main text, and whether they lie in articles.
 
     Parts that surround most of the text are the page's layout. So the regions
     with the fewest side parts around them count, unless they hold next to nothing.
     """
-    has_main = any(x.inside and x.kind <= FORM for _, _, x in found)
-    able = [x for x in found if x[2].inside == has_main and x[2].kind <= (FORM if has_main else NAMED)]
+    has_main = any(x.region.inside and x.region.kind <= FORM for x in found)
+    able = [x for x in found if x.region.inside == has_main and x.region.kind <= (FORM if has_main else NAMED)]
     held: Counter[Region] = Counter()
-    for _, size, region in able:
-        held[region] += size
+    for x in able:
+        held[x.region] += x.size
     depth = min((x.depth for x, n in held.items() if n >= SURGE * max(held.values())), default=0)
-    return [x for x in able if x[2].depth <= depth], has_main
+    return [x for x in able if x.region.depth <= depth], has_main
+
+
+def stretched(found: list[Block], edge: int, step: int, in_article: bool) -> int:
+    """How far the text goes on beyond a surge or dive: to the end of the article, or to the last neighbour with text in the same container."""
+    end, i = edge, edge + step
+    while 0 <= i < len(found) and (in_article or found[i].holders & found[edge].holders):
+        if in_article or found[i].size:
+            end = i
+        i += step
+    return end
 
 
 def between_surge_and_dive(html: str | None) -> str:
-    found, has_main = beside_nothing(blocks(html or ""))
-    if has_main:
-        return "\n".join(line for line, _, _ in found)
-    sizes = [size for _, size, _ in found]
+    found, in_article = beside_nothing(blocks(html or ""))
+    sizes = [x.size for x in found]
     sums = [sum(sizes[max(0, i - WINDOW // 2) : i + WINDOW // 2 + 1]) for i in range(len(sizes))]
-    dense = [i for i, x in enumerate(sums) if sizes[i] and x >= SURGE * max(sums)]
-    return "\n".join(line for line, _, _ in found[dense[0] : dense[-1] + 1]) if dense else ""
+    # An article of links only has no surge, but is one text all the same.
+    dense = [i for i, x in enumerate(sums) if (sizes[i] or in_article) and x >= SURGE * max(sums)]
+    if not dense:
+        return ""
+    return "\n".join(x.line for x in found[stretched(found, dense[0], -1, in_article) : stretched(found, dense[-1], 1, in_article) + 1])
 
 
 def main_text(html_col: str = "html"):

@@ -150,6 +150,7 @@ def test_best_inner_products_equal_brute_force(spark):
     ("<form id='page'><label>Find</label><p>" + "long text " * 9 + "</p></form>", ("long text " * 9).strip()),
     ("<div class='layout has-sidebar'><main><p>whole text</p></main><div class='sidebar'><article>teaser</article></div></div>", "whole text"),
     ("<body style='overflow: hidden'><article style='overflow: hidden'><p class='overflow-hidden'>whole</p><p class='a hidden'>no</p><p hidden>no</p></article>", "whole"),
+    ("<ul><li><a>Home</a></ul><div><p>" + "</p><p>".join(["a" * n for n in (20, 3000, 30, 31, 32)]) + "</p></div>", "\n".join("a" * n for n in (20, 3000, 30, 31, 32))),
     ("<main><p>text</p><div id='comments'><article>no</article></div></main>", "text"),
 ])
 def test_main_text(page, text):
