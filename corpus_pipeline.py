@@ -4,7 +4,8 @@ Every stage takes the documents that its predecessor kept and returns a
 DataFrame with the same columns; :func:`run` writes each result as Parquet and
 hands the reread table to the next stage, so a lost executor never costs more
 than the stage at work. Rows without a ``doc_id`` are never dropped as copies
-or as contaminated, since decisions are kept by id.
+or as contaminated, since decisions are kept by id and hash of the text. Different
+texts that share an id are different documents.
 """
 
 from __future__ import annotations
@@ -33,19 +34,24 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return done.select(*(new.get(c, F.col(c)).alias(c) for c in docs.columns))
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the texts in ``dropped``, which names them by ``id`` and ``body``."""
+    return docs.join(dropped, (F.col("doc_id") == F.col("id")) & (F.xxhash64("text") == F.col("body")), "left_anti")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near copies, keep the document with the smallest id."""
+    """Of every group of near copies, keep the document with the smallest id; of rows with equal id and text, keep one."""
     groups = near_duplicates(docs)
-    if not groups.where("doc IS NOT NULL").groupBy("doc").count().where("count > 1").isEmpty():
-        docs = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
-    copies = groups.where("doc <> component_id").select(F.col("doc").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    if not groups.where("doc IS NOT NULL").groupBy("doc", "body").count().where("count > 1").isEmpty():
+        once = docs.where("doc_id IS NOT NULL").withColumn("__body", F.xxhash64("text")).dropDuplicates(["doc_id", "__body"]).drop("__body")
+        docs = once.unionByName(docs.where("doc_id IS NULL"))
+    return without(docs, groups.where("doc <> component_id OR body <> component_body").select(F.col("doc").alias("id"), "body"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark passage."""
     found = benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, found.select(F.col("doc_id").alias("id"), "body").distinct())
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

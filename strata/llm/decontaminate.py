@@ -34,7 +34,7 @@ RADIUS, BLOCKS, BITS = 15, 4, 16
 #: Items that are sent to the tasks at a time.
 CHUNK = 2_000
 FLIPS = np.array([sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(BITS), n)], np.uint64)
-FOUND = "doc_id long, item_id long, similarity double, first_word long, n_words long"
+FOUND = "doc_id long, body long, item_id long, similarity double, first_word long, n_words long"
 
 
 def simhash(words: np.ndarray) -> np.ndarray:
@@ -114,8 +114,9 @@ def searched(items: Items, threshold: float):
                         if s >= threshold:
                             best[row, int(item)] = max(best.get((row, int(item)), (0.0, 0, 0)), (s, -begin, int(size)))
             rows = list(best)
+            taken = pa.array([r for r, _ in rows], pa.int64())
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id").take(pa.array([r for r, _ in rows], pa.int64())), "item_id": pa.array([items.ids[i] for _, i in rows], pa.int64()),
+                "doc_id": batch.column("doc_id").take(taken), "body": batch.column("body").take(taken), "item_id": pa.array([items.ids[i] for _, i in rows], pa.int64()),
                 "similarity": pa.array([v[0] for v in best.values()], pa.float64()), "first_word": pa.array([-v[1] for v in best.values()], pa.int64()), "n_words": pa.array([v[2] for v in best.values()], pa.int64()),
             })
 
@@ -123,9 +124,12 @@ def searched(items: Items, threshold: float):
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document and benchmark item that it contains, with the most similar window."""
+    """One row per document and benchmark item that it contains, with the most similar window.
+
+    ``body`` is the text's hash and tells apart texts that share an id.
+    """
     spark = text_session(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("body"), F.col(text_col).alias("text"))
     passages = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
     chunks = max(1, -(-passages.count() // CHUNK))
     found = []
@@ -138,4 +142,4 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
 
 def benchmark_matches_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark passages that training documents contain."""
-    return benchmark_matches(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return benchmark_matches(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet")).drop("body")

@@ -13,6 +13,7 @@
 Nulls and odd rows: documents without words have no shingles and link with
 nothing; fewer than five words count as one shingle. Repeated rows stay
 repeated. Rows without an id get the class's smallest id, or null if it has none.
+Texts that share an id are told apart by their hash, ``body``.
 """
 
 from __future__ import annotations
@@ -58,14 +59,14 @@ def summarised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values, first = distinct_shingles(batch.column("text"))
         ids, n = set_ids(values, first), batch.num_rows
-        yield pa.record_batch({"doc": batch.column("doc"), "class": ids, "size": np.diff(first), "shingle": pa.nulls(n, pa.int64())})
+        yield pa.record_batch({"doc": batch.column("doc"), "body": batch.column("body"), "class": ids, "size": np.diff(first), "shingle": pa.nulls(n, pa.int64())})
         _, different = np.unique(ids, return_index=True)
         found = np.sort(np.concatenate([*(values[first[i] : first[i + 1]] for i in different), values[:0]]))
         begins = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
         counts = np.diff(np.append(begins, len(found)))
         often = np.flatnonzero(counts > 1)
         none = pa.nulls(len(often), pa.int64())
-        yield pa.record_batch({"doc": none, "class": none, "size": counts[often], "shingle": found[begins[often]].view(np.int64)})
+        yield pa.record_batch({"doc": none, "body": none, "class": none, "size": counts[often], "shingle": found[begins[often]].view(np.int64)})
 
 
 def least_overlap(size):
@@ -143,8 +144,8 @@ def fragments(texts: pa.Array) -> pa.Array:
 def segments(texts: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The fragments of every class in ``pairs``, from the text of its first document."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    chosen = saved(classes.join(named, "class").select("class", F.col("first").alias("doc")), "compared-classes")
-    found = texts.join(broadcast_if_small(chosen), "doc")
+    chosen = saved(classes.join(named, "class").select("class", "first.doc", "first.body"), "compared-classes")
+    found = texts.join(broadcast_if_small(chosen), ["doc", "body"])
     return saved(found.select("class", F.arrow_udf(fragments, "array<array<long>>")("text").alias("shingles")), "shingle-fragments")
 
 
@@ -192,10 +193,13 @@ def unconnected_pairs(groups: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row of ``docs``: ``doc``, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
+    """Per row of ``docs``: ``doc``, ``body``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
+
+    ``component_body`` tells which of the texts with that id it is.
+    """
     spark = text_session(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    both = saved(texts.mapInArrow(summarised, "doc long, class long, size long, shingle long"), "shingle-sets")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("body"), F.col(text_col).alias("text"))
+    both = saved(texts.mapInArrow(summarised, "doc long, body long, class long, size long, shingle long"), "shingle-sets")
     rows = both.where("shingle IS NULL").drop("shingle")
     top = both.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("size").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
     frequent, ranks = top["shingle"].to_numpy().view(np.uint64), top["n"].to_numpy()
@@ -206,7 +210,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ordered = leads.repartition("shingle").sortWithinPartitions("shingle", "size", "class")
     shared = saved(ordered.mapInArrow(sharing_classes, LEADS), "shared-shingles")
 
-    classes = saved(rows.groupBy("class").agg(F.min("doc").alias("first")), "classes")
+    classes = saved(rows.groupBy("class").agg(F.min(F.when(F.col("doc").isNotNull(), F.struct("doc", "body"))).alias("first")), "classes")
 
     roots = spark.createDataFrame([], "node long, root long")
     links = tried = None
@@ -221,10 +225,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = classes.join(roots, F.col("class") == F.col("node"), "left").select("class", "first", F.coalesce("root", "class").alias("root"))
     least = classes.groupBy("root").agg(F.min("first").alias("least"))
     group = classes.where("class <> 0").join(least, "root").select("class", "least")
-    return rows.join(group, "class", "left").select("doc", F.col("size").alias("n_shingles"), F.coalesce("least", "doc").alias("component_id"))
+    least = {"component_id": F.coalesce("least.doc", "doc"), "component_body": F.coalesce("least.body", "body")}
+    return rows.join(group, "class", "left").select("doc", "body", F.col("size").alias("n_shingles"), *(v.alias(k) for k, v in least.items()))
 
 
 def near_duplicate_components_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near copies, named by the group's smallest document id."""
     found = near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    return found.withColumnRenamed("doc", "doc_id")
+    return found.select(F.col("doc").alias("doc_id"), "n_shingles", "component_id")

@@ -103,6 +103,21 @@ def test_benchmark_passages_are_found_also_when_edited(spark):
     assert {(x.doc_id, x.item_id) for x in got.collect()} == {*((k, k) for k in range(5)), (10, 4), (13, 2)}
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark, tmp_path):
+    import corpus_pipeline
+
+    text = lambda seed: " ".join(words(seed, 60))
+    near = text(1).rsplit(" ", 1)[0] + " changed"
+    rows = [(1, text(1)), (7, near), (7, text(2)), (7, text(3)), (7, text(3)), (8, text(4)), (8, text(4) + " more"), (None, text(5))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((x.doc_id or 0, x.text) for x in kept if x.doc_id != 8) == sorted([(0, text(5)), (1, text(1)), (7, text(2)), (7, text(3))])
+    assert sum(x.doc_id == 8 for x in kept) == 1
+    spark.createDataFrame([(1, text(2))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted((x.doc_id or 0, x.text) for x in clean) == sorted((i or 0, t) for i, t in rows if t != text(2))
+
+
 def test_sources_reach_their_weights(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("ten chars.").alias("text"), F.when(F.col("id") % 10 == 0, "rare").otherwise("common").alias("source"))
     got = mixing.mix_sources(docs, {"rare": 3, "common": 1})
