@@ -194,6 +194,15 @@ def test_replies_follow_what_they_quote(spark):
         (1, 1, "Other topic", None, 1, 0), (1, 4, "Hm", None, 4, 0), (2, 0, "No", None, 0, 0)]
 
 
+def test_greetings_do_not_decide_what_a_reply_answers(spark):
+    # Made-up messages.
+    mail = lambda x: f"Hi Anna,\n{x}\nBest,\nJohn"
+    quote = lambda x: "> " + x.replace("\n", "\n> ") + "\nFine"
+    rows = [(1, 0, mail("first")), (1, 8, mail("second")), (1, 9, mail("third")), (1, 10, quote(mail("second"))), (1, 11, quote("Hi Anna,\nsecond\nBest,")), (1, 2000, quote("Best,"))]
+    got = quotes.reply_order(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()
+    assert {x.turn: x.parent_turn for x in got} == {0: None, 8: None, 9: None, 10: 8, 11: 8, 2000: 9}
+
+
 def test_licences_are_told_from_text(spark):
     rows = [(1, "The cat sat.\nLicensed under the Apache License, Version 2.0."), (2, "Released under the MIT License"), (3, "the terms of the general agreement were public"), (4, None)]
     got = licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).where("confirmed").collect()
