@@ -1,5 +1,9 @@
 """Find licence notices in texts with a trained paragraph classifier.
 
+Notices are often wrapped, so besides single lines also runs of a few lines
+without an empty one between them are classified. Of runs that overlap, the one
+that covers a notice best counts, and the shortest of equals.
+
 A multinomial logistic regression over sparse word pairs tells licence families
 from ordinary text. It learns from variants of the notices below, with words
 lost and neighbours added, and from a bounded sample of the corpus's own
@@ -42,6 +46,8 @@ NOTICES = {
 FAMILIES = ["unknown", *NOTICES]
 #: Letters and digits of ASCII count, in lower case; other ASCII characters separate words.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+#: Lines that a wrapped notice can have.
+WRAPPED = 8
 FOUND = "doc_id long, paragraph int, family string, probability double, similarity double, confirmed boolean"
 
 
@@ -112,13 +118,54 @@ def similarity(found: set, family: str) -> float:
     return max(len(found & notice) / len(notice) for notice in NOTICE_PAIRS[family])
 
 
+def wrapped_notices(model: Classifier, lines: list[bytes], least: float) -> dict[int, tuple[int, int, float, float]]:
+    """Confirmed notices of several lines: by first line the number of lines, the family, its probability and the similarity."""
+    words = [x.translate(PLAIN).split() for x in lines]
+    known = model.columns.keys()
+    own = [known & zip(x, x[1:]) if len(x) > 1 else set() for x in words]
+    across = [{(a[-1], b[0])} & known if a and b else set() for a, b in zip(words, words[1:])]
+    runs = []
+    for i, first in enumerate(own):
+        if not first and not (i < len(across) and across[i]):
+            continue
+        found = set(first)
+        for j in range(i + 1, min(i + WRAPPED, len(lines))):
+            if not words[j]:
+                break
+            new = (own[j] | across[j - 1]) - found
+            found |= new
+            if new and len(found) > 1 and any(len(found & x) >= least * len(x) for sets in NOTICE_PAIRS.values() for x in sets):
+                p = model.predict(found)
+                if (k := int(p.argmax())) and (s := similarity(found, FAMILIES[k])) >= least:
+                    runs.append((-s, j - i + 1, i, k, float(p[k])))
+    for i, found in enumerate(own if runs else []):
+        if found and (k := int((p := model.predict(found)).argmax())) and (s := similarity(found, FAMILIES[k])) >= least:
+            runs.append((-s, 1, i, k, float(p[k])))
+    taken, out = set(), {}
+    for s, n, i, k, p in sorted(runs):
+        if taken.isdisjoint(range(i, i + n)):
+            taken.update(range(i, i + n))
+            if n > 1:
+                out[i] = n, k, p, -s
+    return out
+
+
 def scanned(model: Classifier, least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, idle = model.columns.keys(), int(model.predict(set()).argmax())
         for batch in batches:
             rows, out = [], []
             for row, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
-                for number, paragraph in enumerate((text or b"").split(b"\n")):
+                lines, end = (text or b"").split(b"\n"), 0
+                wrapped = wrapped_notices(model, lines, least) if len(lines) > 1 else {}
+                for number, paragraph in enumerate(lines):
+                    if number in wrapped:
+                        n, k, probability, s = wrapped[number]
+                        end = number + n
+                        rows.append(row)
+                        out.append((number, FAMILIES[k], probability, s, True))
+                    if number < end:
+                        continue
                     found = pairs(paragraph) & known
                     if not found and idle == 0:
                         continue
@@ -135,7 +182,7 @@ def scanned(model: Classifier, least: float):
 
 
 def licence_notices(docs: DataFrame, sample: int = 2_000, least_similarity: float = 0.6, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per paragraph that the classifier takes for a licence notice.
+    """One row per line or run of lines that the classifier takes for a licence notice; ``paragraph`` is the first line's number.
 
     ``sample`` bounds the ordinary paragraphs that the classifier learns from:
     the first ones by hash. All paragraphs of all texts are classified.

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,8 +33,6 @@ def nothing(spark):
 
 
 def test_words_split_like_the_text():
-    import pyarrow as pa
-
     texts = ["Ab  cd\tAB", "", "é É x", None, "ab", "  "]
     found = Words(pa.array(texts))
     assert np.diff(found.first).tolist() == [3, 0, 3, 0, 1, 0]
@@ -209,6 +208,16 @@ def test_licences_are_told_from_text(spark):
     assert {(x.doc_id, x.paragraph, x.family) for x in got} == {(1, 1, "Apache-2.0"), (2, 0, "MIT")}
 
 
+def test_wrapped_licence_notices_are_seen_whole():
+    gpl = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:"
+    text = f"A tool.\n{gpl}\n\nMore text\n{bsd}\n\nReleased under the MIT License."
+    batch = pa.record_batch({"doc_id": pa.array([1]), "text": pa.array([text])})
+    model = licences.fit_licences([b"The cat sat on the mat.", b"More text of the same kind"])
+    found = [x for b in licences.scanned(model, 0.6)([batch]) for x in b.to_pylist()]
+    assert [(x["paragraph"], x["family"]) for x in found if x["confirmed"]] == [(1, "GPL"), (6, "BSD"), (10, "MIT")]
+
+
 def test_odd_rows_and_empty_tables(spark, odd, nothing):
     bench = spark.createDataFrame([(1, "one")], "item_id long, text string")
     assert ngram_join.near_duplicates(odd).count() == len(ODD)
