@@ -7,12 +7,14 @@ four blocks of 16 bits: two fingerprints within the radius of 15 bits differ by
 at most three bits in some block, so looking up all blocks finds every item
 within the radius. The weighted similarity of shingles then decides exactly.
 
+Punctuation at both ends of words does not count. Items of fewer than five words
+are found as the same words in a row, anywhere in a text.
+
 Items are read in chunks of a fixed number, so what is sent to the tasks stays
 bounded for a benchmark of any size.
 
 Nulls and odd rows: texts without words contain nothing, and items without
-words are never found. Items of fewer than five words are found only where they
-are the whole text. Repeated documents are reported repeatedly, repeated items
+words are never found. Repeated documents are reported repeatedly, repeated items
 under each of their ids. An empty table on either side gives an empty result.
 """
 
@@ -53,7 +55,7 @@ class Items:
     """A chunk of benchmark items: where their shingles stand, and their fingerprints by block."""
 
     def __init__(self, ids: list[int], texts: list[str]):
-        words = Words(pa.array(texts, pa.string()))
+        words = Words(pa.array(texts, pa.string()), bare=True)
         shingles, first = words.shingles()
         self.ids, self.lengths = np.array(ids, np.int64), np.diff(words.first)
         self.shingles = [Counter(shingles[a:b].tolist()) for a, b in zip(first[:-1], first[1:], strict=True)]
@@ -61,6 +63,13 @@ class Items:
         order = np.argsort(shingles, kind="stable")
         self.keys, self.places, self.sizes = shingles[order], (np.arange(len(shingles)) - first[owner])[order], self.lengths[owner][order]
         self.prints = np.array([simhash(words.hashes[None, a:b])[0] if b > a else 0 for a, b in zip(words.first[:-1], words.first[1:], strict=True)], np.uint64)
+        self.short = {}
+        for size in range(1, 5):
+            few = np.flatnonzero(self.lengths == size)
+            if len(few):
+                runs = words.runs(size)[words.first[few]]
+                order = np.argsort(runs, kind="stable")
+                self.short[size] = runs[order], few[order]
         near = blocks(self.prints)[:, :, None] ^ FLIPS
         order = np.argsort(near.ravel(), kind="stable")
         self.near, self.owner = near.ravel()[order], (order // (BLOCKS * len(FLIPS))).astype(np.int32)
@@ -77,6 +86,17 @@ class Items:
         begin = np.clip(at - first[row] - self.places[entry], 0, counts[row] - size)
         return np.unique(np.stack([row, begin, size], axis=1), axis=0)
 
+    def short_runs(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """Row of text, item, first word and length, wherever a text has all words of a short item in a row."""
+        for size, (runs, items) in self.short.items():
+            found = words.runs(size)
+            at = np.flatnonzero(np.isin(found, runs))
+            row = np.searchsorted(words.first, at, "right") - 1
+            within = at + size <= words.first[row + 1]
+            for i, r in zip(at[within].tolist(), row[within].tolist(), strict=True):
+                a, b = (np.searchsorted(runs, found[i], side) for side in ("left", "right"))
+                yield from ((r, int(item), i - int(words.first[r]), size) for item in items[a:b])
+
     def within_radius(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a fingerprint's number and an item's, at most 15 bits apart."""
         looked_up = blocks(prints).ravel()
@@ -98,7 +118,7 @@ def similarity(x: Counter, y: Counter) -> float:
 def searched(items: Items, threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = Words(batch.column("text"))
+            words = Words(batch.column("text"), bare=True)
             shingles, first = words.shingles()
             found = items.windows(shingles, first, np.diff(words.first))
             best: dict[tuple[int, int], tuple[float, int, int]] = {}
@@ -113,6 +133,8 @@ def searched(items: Items, threshold: float):
                         s = similarity(Counter(shingles[at : min(first[row + 1], at + max(1, size - 4))].tolist()), items.shingles[item])
                         if s >= threshold:
                             best[row, int(item)] = max(best.get((row, int(item)), (0.0, 0, 0)), (s, -begin, int(size)))
+            for row, item, begin, size in items.short_runs(words):
+                best[row, item] = max(best.get((row, item), (0.0, 0, 0)), (1.0, -begin, size))
             rows = list(best)
             taken = pa.array([r for r, _ in rows], pa.int64())
             yield pa.record_batch({

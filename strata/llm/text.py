@@ -18,6 +18,10 @@ INK[[9, 10, 11, 12, 13, 32]] = False
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+#: ASCII punctuation.
+MARKS = np.zeros(256, bool)
+MARKS[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
+
 #: Odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 #: Bytes that are hashed at a time; bounds the memory of one step.
@@ -77,10 +81,26 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def punctuation(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to punctuation: ASCII, typographic quotes and dashes, guillemets, CJK brackets."""
+    marks = MARKS[data]
+    for lead, second, least, most in ((0xE2, 0x80, 0x80, 0xBF), (0xE3, 0x80, 0x81, 0x9F)):
+        at = np.flatnonzero(data[:-2] == lead)
+        at = at[(data[at + 1] == second) & (data[at + 2] >= least) & (data[at + 2] <= most)]
+        marks[at] = marks[at + 1] = marks[at + 2] = True
+    at = np.flatnonzero(data[:-1] == 0xC2)
+    at = at[np.isin(data[at + 1], (0xA1, 0xAB, 0xBB, 0xBF))]
+    marks[at] = marks[at + 1] = True
+    return marks
+
+
 class Words:
-    """Words of many texts at once: ``hashes``, byte spans ``start`` and ``end``, and per text its range in ``first``."""
+    """Words of many texts at once: ``hashes``, byte spans ``start`` and ``end``, and per text its range in ``first``.
 
-    def __init__(self, column: pa.Array):
+    With ``bare``, words lose the punctuation at both ends, unless they have nothing else.
+    """
+
+    def __init__(self, column: pa.Array, bare: bool = False):
         self.data, self.offsets = data, offsets = utf8(column)
         ink = INK[data]
         opens, closes = np.ones(len(data) + 1, bool), np.ones(len(data) + 1, bool)
@@ -90,6 +110,10 @@ class Words:
         self.start = np.flatnonzero(ink & opens[:-1])
         self.end = np.flatnonzero(ink & closes[1:]) + 1
         self.first = np.searchsorted(self.start, offsets)
+        if bare and len(inner := np.flatnonzero(ink & ~punctuation(data))):
+            a, b = np.searchsorted(inner, self.start), np.searchsorted(inner, self.end)
+            self.start = np.where(b > a, inner[np.minimum(a, len(inner) - 1)], self.start)
+            self.end = np.where(b > a, inner[b - 1] + 1, self.end)
         self.hashes = self._hashed()
 
     def _hashed(self) -> np.ndarray:
@@ -105,6 +129,11 @@ class Words:
             i = j
         return out
 
+    def runs(self, size: int) -> np.ndarray:
+        """Hashes of the ``size`` words from each word on, also across texts."""
+        n = max(0, len(self.hashes) - size + 1)
+        return mixed(sum((self.hashes[k : k + n] * np.uint64(pow(BASE, 2 * k + 1, 1 << 64)) for k in range(size)), np.zeros(n, np.uint64)))
+
     def shingles(self, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of ``size`` words, in text order, and per text its range.
 

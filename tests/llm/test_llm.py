@@ -102,6 +102,15 @@ def test_benchmark_passages_are_found_also_when_edited(spark):
     assert {(x.doc_id, x.item_id) for x in got.collect()} == {*((k, k) for k in range(5)), (10, 4), (13, 2)}
 
 
+def test_short_benchmark_items_are_found_in_quotes_and_inside_texts(spark):
+    items = [(k, " ".join(words(200 + k, n))) for k, n in enumerate((1, 3, 5, 13, 21))]
+    around = [("\"", "\""), ("(", ")."), ("**", "**"), ("\u201c", "\u201d,"), ("\u00ab", "\u00bb")]
+    rows = [(10 * k + j, " ".join(words(9, 30)) + f" {a}{text}{b} " + " ".join(words(8, 30))) for k, text in items for j, (a, b) in enumerate(around)]
+    rows += [(90, items[1][1].rsplit(" ", 1)[0]), (91, items[1][1].rsplit(" ", 1)[1])]
+    got = decontaminate.benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((x.doc_id, x.item_id, x.first_word) for x in got.collect()) == [(10 * k + j, k, 30) for k in range(5) for j in range(5)]
+
+
 def test_texts_that_share_an_id_are_judged_apart(spark, tmp_path):
     import corpus_pipeline
 
