@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 EXACT_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 
 # Shape checks that make each pattern exact: two-digit month/day/hour fields,
-# four-digit years, nothing before or after. The date parser then rejects
+# four-digit years, nothing before or after, not even a line break. The date parser then rejects
 # impossible calendar dates such as 2025-02-30.
 _SHAPES = {
-    "yyyy-MM-dd HH:mm:ss": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
-    "yyyy-MM-dd": r"^\d{4}-\d{2}-\d{2}$",
-    "dd/MM/yyyy": r"^\d{2}/\d{2}/\d{4}$",
-    "yyyy/MM/dd": r"^\d{4}/\d{2}/\d{2}$",
-    "MM-dd-yyyy": r"^\d{2}-\d{2}-\d{4}$",
+    "yyyy-MM-dd HH:mm:ss": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z",
+    "yyyy-MM-dd": r"^\d{4}-\d{2}-\d{2}\z",
+    "dd/MM/yyyy": r"^\d{2}/\d{2}/\d{4}\z",
+    "yyyy/MM/dd": r"^\d{4}/\d{2}/\d{2}\z",
+    "MM-dd-yyyy": r"^\d{2}-\d{2}-\d{4}\z",
 }
 
 

@@ -57,16 +57,10 @@ VALID_COLUMNS = ENRICHED_COLUMNS[:8]
 # cleaned layer
 
 
-def valid_purchases(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """Typed sales rows that have a transaction, a customer, a quantity and a positive amount.
-
-    The sale time parses only in the exact form ``yyyy-MM-dd HH:mm:ss``; other text
-    gives a NULL time but keeps the row, or fails the job if ``strict``. NaN amounts
-    pass (NaN sorts above every number), zero or negative quantities pass,
-    unparseable lines fail (no txn_id).
-    """
+def typed_purchases(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """Sales rows with typed columns; values that do not parse are NULL, or fail the job if ``strict``."""
     quantity = F.col("quantity")
-    typed = raw.select(
+    return raw.select(
         "txn_id",
         "customer_id",
         "product_id",
@@ -76,7 +70,17 @@ def valid_purchases(raw: DataFrame, strict: bool = False) -> DataFrame:
         "landed_at",
         "file_name",
     )
-    return typed.where(
+
+
+def valid_purchases(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed sales rows that have a transaction, a customer, a quantity and a positive amount.
+
+    The sale time parses only in the exact form ``yyyy-MM-dd HH:mm:ss``; other text
+    gives a NULL time but keeps the row, or fails the job if ``strict``. NaN amounts
+    pass (NaN sorts above every number), zero or negative quantities pass,
+    unparseable lines fail (no txn_id).
+    """
+    return typed_purchases(raw, strict).where(
         F.col("txn_id").isNotNull()
         & F.col("customer_id").isNotNull()
         & F.col("quantity").isNotNull()

@@ -107,13 +107,14 @@ def to_celsius(valid: DataFrame) -> DataFrame:
     )
 
 
-def telemetry_cleaned(raw: DataFrame) -> DataFrame:
+def telemetry_cleaned(raw: DataFrame, temperature_f: Bounds = (TEMP_LOW_F, TEMP_HIGH_F),
+                      humidity: Bounds = (HUMIDITY_LOW, HUMIDITY_HIGH)) -> DataFrame:
     """Valid readings in Celsius, one row per (device_id, timestamp): the latest delivery.
 
     The dedup key includes the timestamp, so the hub device that sends a tenth
     of all rows still spreads over many shuffle partitions.
     """
-    return keep_latest(to_celsius(valid_readings(raw)), ["device_id", "timestamp"], cleaned_order())
+    return keep_latest(to_celsius(valid_readings(raw, temperature_f, humidity)), ["device_id", "timestamp"], cleaned_order())
 
 
 def hourly_device_stats(cleaned: DataFrame) -> DataFrame:

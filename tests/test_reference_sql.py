@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import duck_rows, rows
-from strata.plans import customers, incremental, quality, runs, sales, staff, telemetry
+from strata.plans import admission, cohorts, customers, devices, history, incremental, quality, runs, sales, staff, telemetry
 
 CASES = {
     "valid_purchases": (sales.valid_purchases_job, sales.VALID_PURCHASES_SQL),
@@ -46,6 +46,13 @@ CASES = {
     "daily_battery_swaps": (telemetry.daily_battery_swaps_job, telemetry.DAILY_BATTERY_SWAPS_SQL),
     "quarantine_readings": (telemetry.quarantine_readings_job, telemetry.QUARANTINE_READINGS_SQL),
     "telemetry_reconciliation": (telemetry.telemetry_reconciliation_job, telemetry.TELEMETRY_RECONCILIATION_SQL),
+    "customer_history": (history.customer_history_dimension_job, history.CUSTOMER_HISTORY_SQL),
+    "sales_with_profile": (history.sales_with_profile_at_sale_job, history.SALES_WITH_PROFILE_SQL),
+    "parked_sales": (history.release_parked_sales_job, history.PARKED_SALES_SQL),
+    "retention_cohorts": (cohorts.customer_retention_cohorts_job, cohorts.RETENTION_COHORTS_SQL),
+    "strict_load": (admission.strict_landing_load_job, admission.STRICT_LOAD_SQL),
+    "battery_forecast": (devices.battery_life_forecast_job, devices.BATTERY_FORECAST_SQL),
+    "temperature_outliers": (devices.device_temperature_outliers_job, devices.TEMPERATURE_OUTLIERS_SQL),
     "staff_hired_after": (staff.staff_hired_after_job, staff.STAFF_HIRED_AFTER_SQL),
     "department_salary_stats": (staff.department_salary_stats_job, staff.DEPARTMENT_SALARY_STATS_SQL),
     "staff_with_department": (staff.staff_with_department_job, staff.STAFF_WITH_DEPARTMENT_SQL),
