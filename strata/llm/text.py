@@ -15,6 +15,9 @@ from strata.session import fresh_dir, use_job_settings
 
 INK = np.ones(256, bool)
 INK[[9, 10, 11, 12, 13, 32]] = False
+#: Letters and digits: ASCII ones, and every byte of other characters.
+ALPHANUMERIC = np.zeros(256, bool)
+ALPHANUMERIC[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -98,11 +101,12 @@ class Words:
     """Words of many texts at once: ``hashes``, byte spans ``start`` and ``end``, and per text its range in ``first``.
 
     With ``bare``, words lose the punctuation at both ends, unless they have nothing else.
+    ``letters`` tells which bytes make up words.
     """
 
-    def __init__(self, column: pa.Array, bare: bool = False):
+    def __init__(self, column: pa.Array, bare: bool = False, letters: np.ndarray = INK):
         self.data, self.offsets = data, offsets = utf8(column)
-        ink = INK[data]
+        ink = letters[data]
         opens, closes = np.ones(len(data) + 1, bool), np.ones(len(data) + 1, bool)
         opens[1:] = ~np.append(ink, False)[:-1]
         closes[:-1] = ~ink
