@@ -1,7 +1,8 @@
 """Mix sources to target weights by repeating each document a Poisson number of times.
 
-A document's number of copies depends only on its id, its source's rate and the
-seed, so a rerun after a lost executor gives the same corpus. All of it is
+A document's number of copies depends only on its id and text, its source's rate
+and the seed, so a rerun after a lost executor gives the same corpus, and texts
+without an id, or with the same one, are drawn apart. All of it is
 DataFrame expressions; sources are counted before anything is joined, and a hot
 source is an ordinary set of rows.
 
@@ -56,9 +57,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, smooth
     """The columns of ``docs``, with every row as often as drawn, in random order over all partitions."""
     table = poisson_table(source_rates(docs, weights, smoothing, source_col, text_col)).drop("rate")
     joined = docs.join(table, F.col(source_col).eqNullSafe(F.col("__source")))
-    count = F.aggregate(F.sequence(F.lit(1), F.col("__draws")), F.lit(0), lambda n, draw: n + F.size(F.filter("__cdf", lambda c: c <= uniform(seed, F.col(id_col), draw))))
-    copies = joined.withColumn("__copies", count).where("__copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
-    place = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.xxhash64(text_col), F.col("__copy"))
+    count = F.aggregate(F.sequence(F.lit(1), F.col("__draws")), F.lit(0), lambda n, draw: n + F.size(F.filter("__cdf", lambda c: c <= uniform(seed, F.col(id_col), F.col("__body"), draw))))
+    copies = joined.withColumn("__body", F.xxhash64(text_col)).withColumn("__copies", count).where("__copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+    place = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col("__body"), F.col("__copy"))
     return copies.withColumn("__place", place).repartition("__place").sortWithinPartitions("__place").select(*(docs[c] for c in docs.columns))
 
 

@@ -7,8 +7,9 @@
 3. The global order is also cut into fragments. A candidate pair's overlap is
    counted in every fragment separately, and the counts are summed per pair.
 4. In a large group of near copies, classes are first compared with the group's
-   most central member only. After that, connected pairs need no comparison; all
-   candidate pairs that are not connected are compared, so no link is lost.
+   most central member, then with a few others taken at random, then with more.
+   Connected pairs need no comparison, so hardly any are left when at last all
+   pairs that are not connected are compared, and no link is lost.
 
 Nulls and odd rows: documents without words have no shingles and link with
 nothing; fewer than five words count as one shingle. Repeated rows stay
@@ -132,31 +133,40 @@ def sharing_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch([pa.array(c) for c in held[0]], ["shingle", "size", "class", "position"])
 
 
-def fragments(texts: pa.Array) -> pa.Array:
-    """Each text's set, cut at fixed places of the global order."""
-    values, first = distinct_shingles(texts)
-    cuts = (np.arange(1, FRAGMENTS) * (2**64 // FRAGMENTS)).astype(np.uint64)
-    ends = np.array([[*(a + np.searchsorted(values[a:b], cuts)), b] for a, b in zip(first[:-1], first[1:], strict=True)], np.int32).reshape(-1)
-    inner = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(values.view(np.int64)))
-    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(ends) + 1, FRAGMENTS, dtype=np.int32)), inner)
+def fragments(frequent: np.ndarray):
+    """Each text's set, cut at fixed places of the global order; the frequent shingles at its end are the last fragment."""
+    cuts = (np.arange(1, FRAGMENTS - 1) * (2**64 // (FRAGMENTS - 1))).astype(np.uint64)
 
+    def run(texts: pa.Array) -> pa.Array:
+        values, first = distinct_shingles(texts)
+        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        part = np.searchsorted(cuts, values, "right")
+        if len(frequent):
+            part[frequent[np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)] == values] = FRAGMENTS - 1
+        place = text * FRAGMENTS + part
+        order = np.argsort(place, kind="stable")
+        ends = np.searchsorted(place[order], np.arange((len(first) - 1) * FRAGMENTS + 1)).astype(np.int32)
+        inner = pa.ListArray.from_arrays(pa.array(ends), pa.array(values[order].view(np.int64)))
+        return pa.ListArray.from_arrays(pa.array(np.arange(0, len(ends), FRAGMENTS, dtype=np.int32)), inner)
 
-def segments(texts: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The fragments of every class in ``pairs``, from the text of its first document."""
+    return run
+
+
+def segments(texts: DataFrame, classes: DataFrame, pairs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Every fragment of every class in ``pairs`` as a row of its own, from the text of the class's first document."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    chosen = saved(classes.join(named, "class").select("class", "first.doc", "first.body"), "compared-classes")
-    found = texts.join(broadcast_if_small(chosen), ["doc", "body"])
-    return saved(found.select("class", F.arrow_udf(fragments, "array<array<long>>")("text").alias("shingles")), "shingle-fragments")
+    chosen = saved(classes.join(named, "class").select("class", F.col("first.doc").alias("of"), F.col("first.body").alias("in")), "compared-classes")
+    found = texts.join(broadcast_if_small(chosen), F.expr("doc <=> of AND body = in")).dropDuplicates(["class"])
+    cut = F.arrow_udf(fragments(frequent), "array<array<long>>")("text")
+    return saved(found.select("class", F.posexplode(cut).alias("fragment", "shingles")), "shingle-fragments")
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those candidate pairs (``a``, ``b``) that overlap by 80 %; counts per fragment are summed per pair."""
-    met = pairs.join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b")
-    total = lambda parts: F.aggregate(parts, F.lit(0), lambda n, part: n + part)
-    common = total(F.zip_with("in_a", "in_b", lambda x, y: F.size(F.array_intersect(x, y))))
-    sizes = total(F.zip_with("in_a", "in_b", lambda x, y: F.size(x) + F.size(y)))
-    counted = met.select("a", "b", common.alias("common"), sizes.alias("sizes"))
-    return counted.where("100 * common >= 80 * (sizes - common)").select("a", "b").distinct()
+    met = pairs.join(sets.toDF("a", "fragment", "in_a"), "a").join(sets.toDF("b", "fragment", "in_b"), ["b", "fragment"])
+    part = met.select("a", "b", F.size(F.array_intersect("in_a", "in_b")).alias("common"), (F.size("in_a") + F.size("in_b")).alias("sizes"))
+    summed = part.groupBy("a", "b").agg(F.sum("common").alias("common"), F.sum("sizes").alias("sizes"))
+    return summed.where("100 * common >= 80 * (sizes - common)").select("a", "b")
 
 
 #: Whether two sets can still overlap by 80 % if this is the first leading shingle that they share.
@@ -171,8 +181,8 @@ def grouped_by_root(shared: DataFrame, roots: DataFrame) -> DataFrame:
     weights = shared.groupBy("class").agg(F.count("*").alias("weight"))
     tagged = shared.join(weights, "class").join(roots, F.col("class") == F.col("node"), "left").withColumn("root", F.coalesce("root", "class")).drop("node")
     each = tagged.groupBy("shingle", "root").agg(F.count("*").alias("n"), F.max(F.struct("weight", "class", "size", "position")).alias("hub"))
-    main = each.groupBy("shingle").agg(F.max(F.struct("n", "hub", "root")).alias("main"), F.count("*").alias("roots")).where("roots > 1")
-    return tagged.join(main.select("shingle", F.col("main.root").alias("main"), F.col("main.hub").alias("hub")), "shingle")
+    main = each.groupBy("shingle").agg(F.max(F.struct("n", "hub", "root")).alias("main"), F.sum("n").alias("members"), F.count("*").alias("roots")).where("roots > 1")
+    return tagged.join(main.select("shingle", F.col("main.root").alias("main"), F.col("main.hub").alias("hub"), "members"), "shingle")
 
 
 def hub_pairs(groups: DataFrame) -> DataFrame:
@@ -181,17 +191,26 @@ def hub_pairs(groups: DataFrame) -> DataFrame:
     return outside.where(FITS).selectExpr("greatest(class, hub.class) AS a", "least(class, hub.class) AS b").distinct()
 
 
-def unconnected_pairs(groups: DataFrame) -> DataFrame:
-    """All pairs of classes that share a leading shingle and are not connected yet.
+def unconnected_pairs(groups: DataFrame, partners: int | None = None) -> DataFrame:
+    """Pairs of classes that share a leading shingle and are not connected yet: all of them, or about ``partners`` per class and shingle.
 
     Classes outside the main component are joined with all others, so a group
-    that is connected but for a few members gives few pairs.
+    that is connected but for a few members gives few pairs. Partners are taken by
+    dealing a shingle's classes into slots of that size.
     """
-    outside = groups.where("root <> main").select("shingle", F.col("class").alias("x"), F.col("size").alias("size_x"), F.col("position").alias("position_x"), F.col("root").alias("root_x"))
-    met = outside.join(groups, "shingle").where(f"root <> root_x AND (root = main OR x < class) AND {FITS}")
+    slots = F.lit(1).cast("long") if partners is None else F.greatest(F.lit(1), F.expr(f"members div {partners}"))
+    slot = lambda *of: F.pmod(F.xxhash64("class", *of), slots)
+    outside = groups.where("root <> main").select("shingle", slot("shingle").alias("slot"), F.col("class").alias("x"), F.col("size").alias("size_x"), F.col("position").alias("position_x"), F.col("root").alias("root_x"))
+    met = outside.join(groups.withColumn("slot", slot()), ["shingle", "slot"]).where(f"root <> root_x AND (root = main OR x < class) AND {FITS}")
     return met.selectExpr("greatest(x, class) AS a", "least(x, class) AS b").distinct()
 
 
+#: A class outside its group's main component is compared with so many others at first, then with this many times more.
+PARTNERS, MORE_PARTNERS = 8, 8
+#: All unconnected pairs are compared once they are at most so many times the rows they come from.
+FEW_PAIRS = 2
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: ``doc``, ``body``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
@@ -210,17 +229,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ordered = leads.repartition("shingle").sortWithinPartitions("shingle", "size", "class")
     shared = saved(ordered.mapInArrow(sharing_classes, LEADS), "shared-shingles")
 
-    classes = saved(rows.groupBy("class").agg(F.min(F.when(F.col("doc").isNotNull(), F.struct("doc", "body"))).alias("first")), "classes")
+    first = F.min(F.struct(F.col("doc").isNull().alias("nameless"), "doc", "body"))
+    classes = saved(rows.groupBy("class").agg(first.alias("first")), "classes")
 
     roots = spark.createDataFrame([], "node long, root long")
     links = tried = None
-    for candidates in (hub_pairs, hub_pairs, unconnected_pairs):
-        pairs = candidates(grouped_by_root(shared, roots))
+    partners, complete = 0, False
+    while not complete:
+        groups = saved(grouped_by_root(shared, roots), "unconnected-groups")
+        if not partners:
+            pairs = hub_pairs(groups)
+        else:
+            outside = groups.where("root <> main").groupBy("shingle").agg((F.count("*") * F.first("members")).cast("double").alias("pairs"), F.first("members").alias("members"))
+            possible, largest = outside.agg(F.coalesce(F.sum("pairs"), F.lit(0.0)), F.coalesce(F.max("members"), F.lit(0))).first()
+            complete = possible <= FEW_PAIRS * groups.count() or partners >= largest
+            pairs = unconnected_pairs(groups, None if complete else partners)
         pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
         tried = pairs if tried is None else tried.unionByName(pairs)
-        found = saved(linked(pairs, segments(texts, classes, pairs)), "near-links")
+        found = saved(linked(pairs, segments(texts, classes, pairs, frequent)), "near-links")
         links = found if links is None else links.unionByName(found)
         roots = components(links)
+        partners = partners * MORE_PARTNERS or PARTNERS
 
     classes = classes.join(roots, F.col("class") == F.col("node"), "left").select("class", "first", F.coalesce("root", "class").alias("root"))
     least = classes.groupBy("root").agg(F.min("first").alias("least"))

@@ -50,7 +50,7 @@ def statistics(texts: pa.Array) -> np.ndarray:
     return out
 
 
-#: Margins are cut here, which keeps the calibration's histogram small.
+#: For the calibration margins are cut here, which keeps its histogram small.
 RANGE = 200.0
 
 
@@ -67,7 +67,7 @@ class Discriminant:
     def margins(self, x: np.ndarray) -> np.ndarray:
         """The difference of the classes' log densities; positive speaks for class 1."""
         zero, one = (c - ((x - m) @ w.T) ** 2 @ np.full(len(m), 0.5) for c, m, w in zip(self.offsets, self.means, self.whiteners, strict=True))
-        return np.clip(one - zero, -RANGE, RANGE)
+        return one - zero
 
     def scores(self, x: np.ndarray) -> np.ndarray:
         """The calibrated probability of class 1, from 0 to 1."""
@@ -123,8 +123,14 @@ def as_lists(texts: pa.Array) -> pa.Array:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text", shrinkage: float = 0.05) -> Discriminant:
-    """Learn from every document in ``labels`` (id and 0 or 1). Repeated labels count repeatedly."""
+    """Learn from every document in ``labels`` (id and 0 or 1). Repeated labels count repeatedly.
+
+    Without documents there is nothing to learn or to score; the model then gives 0.5.
+    """
     text_session(docs.sparkSession)
+    if docs.isEmpty():
+        size = len(STATISTICS)
+        return Discriminant([0.0, 0.0], np.zeros((2, size)), np.zeros((2, size, size)))
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     stats = docs.select(F.col(id_col).alias("id"), F.arrow_udf(as_lists, "array<double>")(text_col).alias("x"))
     rows = saved(stats.join(known, "id").select("label", "x"), "labelled-statistics")
@@ -134,7 +140,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
         v = np.array([r.v for r in sums if r.label == label])
         moments[label] = v[0], v[1 : size + 1], v[size + 1 :].reshape(size, size)
     model = discriminant(moments, shrinkage)
-    margin = F.arrow_udf(lambda x: pa.array(np.round(model.margins(np.array(x.to_pylist())) * 4).astype(np.int64)), "long")
+    margin = F.arrow_udf(lambda x: pa.array(np.round(np.clip(model.margins(np.array(x.to_pylist())), -RANGE, RANGE) * 4).astype(np.int64)), "long")
     bins = rows.select("label", margin("x").alias("bin")).groupBy("bin").agg(F.sum("label").alias("ones"), F.count("*").alias("n")).orderBy("bin").toPandas()
     return calibrated(model, bins["bin"].to_numpy(float) / 4, bins["ones"].to_numpy(float), bins["n"].to_numpy(float))
 

@@ -62,7 +62,7 @@ def rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
 def ruled(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Every page with its ``host``, ``path`` and the ``rule`` and ``verdict`` of the longest rule that fits, else null."""
     parted = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    known = rules_by_host(parted.select("host").distinct(), rules)
+    known = saved(rules_by_host(parted.select("host").distinct(), rules), "rules-by-host")
     first = F.expr("get(filter(fitting, r -> startswith(path, r.start)), 0)")
     return parted.join(known, "host", "left").withColumn("r", first).select("page_id", "host", "path", "r.rule", "r.verdict")
 
