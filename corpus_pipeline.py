@@ -35,8 +35,9 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the texts in ``dropped``, which names them by ``id`` and ``body``."""
-    return docs.join(dropped, (F.col("doc_id") == F.col("id")) & (F.xxhash64("text") == F.col("body")), "left_anti")
+    """``docs`` without the texts in ``dropped``, which holds their ids and hashes."""
+    named = dropped.toDF("__id", "__body")
+    return docs.join(named, (F.col("doc_id") == F.col("__id")) & (F.xxhash64("text") == F.col("__body")), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,13 +46,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not groups.where("doc IS NOT NULL").groupBy("doc", "body").count().where("count > 1").isEmpty():
         once = docs.where("doc_id IS NOT NULL").withColumn("__body", F.xxhash64("text")).dropDuplicates(["doc_id", "__body"]).drop("__body")
         docs = once.unionByName(docs.where("doc_id IS NULL"))
-    return without(docs, groups.where("doc <> component_id OR body <> component_body").select(F.col("doc").alias("id"), "body"))
+    return without(docs, groups.where("doc <> component_id OR body <> component_body").select("doc", "body"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark passage."""
     found = benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return without(docs, found.select(F.col("doc_id").alias("id"), "body").distinct())
+    return without(docs, found.select("doc_id", "body").distinct())
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
