@@ -169,6 +169,25 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return summed.where("100 * common >= 80 * (sizes - common)").select("a", "b")
 
 
+def different_groups(shared: DataFrame) -> DataFrame:
+    """One leading shingle for each set of classes that share several; ``times`` tells how many.
+
+    In the global order the earliest of them stands first in every class, so it allows whatever a later one does.
+    """
+    who = shared.groupBy("shingle").agg(F.bit_xor(F.xxhash64("class")).alias("h"), F.bit_xor(F.xxhash64("class", F.lit(1))).alias("i"), F.count("*").alias("n"), F.min("position").alias("at"))
+    once = who.where("n > 1").groupBy("h", "i", "n").agg(F.min(F.struct("at", "shingle")).alias("first"), F.count("*").alias("times"))
+    return shared.join(once.select(F.col("first.shingle").alias("shingle"), "times"), "shingle")
+
+
+def merged_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after some more links: only the roots of the old ones are connected anew."""
+    of = lambda end: roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+    ends = links.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    new = components(ends.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")))
+    moved = roots.join(new.toDF("root", "new"), "root", "left").select("node", F.coalesce("new", "root").alias("root"))
+    return saved(moved.unionByName(new.join(roots, "node", "left_anti")), "component-roots")
+
+
 #: Whether two sets can still overlap by 80 % if this is the first leading shingle that they share.
 FITS = "9 * least(size - position, size_x - position_x) >= 4 * (size + size_x)"
 
@@ -178,7 +197,7 @@ def grouped_by_root(shared: DataFrame, roots: DataFrame) -> DataFrame:
 
     A class is central if it shares many of its leading shingles: an original is more central than its edited copies.
     """
-    weights = shared.groupBy("class").agg(F.count("*").alias("weight"))
+    weights = shared.groupBy("class").agg(F.sum("times").alias("weight"))
     tagged = shared.join(weights, "class").join(roots, F.col("class") == F.col("node"), "left").withColumn("root", F.coalesce("root", "class")).drop("node")
     each = tagged.groupBy("shingle", "root").agg(F.count("*").alias("n"), F.max(F.struct("weight", "class", "size", "position")).alias("hub"))
     main = each.groupBy("shingle").agg(F.max(F.struct("n", "hub", "root")).alias("main"), F.sum("n").alias("members"), F.count("*").alias("roots")).where("roots > 1")
@@ -206,9 +225,9 @@ def unconnected_pairs(groups: DataFrame, partners: int | None = None) -> DataFra
 
 
 #: A class outside its group's main component is compared with so many others at first, then with this many times more.
-PARTNERS, MORE_PARTNERS = 8, 8
-#: All unconnected pairs are compared once they are at most so many times the rows they come from.
-FEW_PAIRS = 2
+PARTNERS, MORE_PARTNERS = 32, 8
+#: All unconnected pairs are compared once there are at most so many per row they come from.
+FEW_PAIRS = 4
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -219,7 +238,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = text_session(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("body"), F.col(text_col).alias("text"))
     both = saved(texts.mapInArrow(summarised, "doc long, body long, class long, size long, shingle long"), "shingle-sets")
-    rows = both.where("shingle IS NULL").drop("shingle")
+    documents = both.where("shingle IS NULL").drop("shingle")
     top = both.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("size").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
     frequent, ranks = top["shingle"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(frequent)
@@ -227,35 +246,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     leads = texts.mapInArrow(leading_shingles(frequent, ranks), LEADS)
     ordered = leads.repartition("shingle").sortWithinPartitions("shingle", "size", "class")
-    shared = saved(ordered.mapInArrow(sharing_classes, LEADS), "shared-shingles")
+    shared = saved(different_groups(saved(ordered.mapInArrow(sharing_classes, LEADS), "shared-shingles")), "shared-groups")
 
     first = F.min(F.struct(F.col("doc").isNull().alias("nameless"), "doc", "body"))
-    classes = saved(rows.groupBy("class").agg(first.alias("first")), "classes")
+    classes = saved(documents.groupBy("class").agg(first.alias("first")), "classes")
 
     roots = spark.createDataFrame([], "node long, root long")
-    links = tried = None
-    partners, complete = 0, False
+    tried, partners, complete = None, 0, False
     while not complete:
         groups = saved(grouped_by_root(shared, roots), "unconnected-groups")
         if not partners:
             pairs = hub_pairs(groups)
         else:
-            outside = groups.where("root <> main").groupBy("shingle").agg((F.count("*") * F.first("members")).cast("double").alias("pairs"), F.first("members").alias("members"))
-            possible, largest = outside.agg(F.coalesce(F.sum("pairs"), F.lit(0.0)), F.coalesce(F.max("members"), F.lit(0))).first()
-            complete = possible <= FEW_PAIRS * groups.count() or partners >= largest
+            outside = groups.groupBy("shingle").agg((F.count_if(F.expr("root <> main")) * F.first("members")).cast("double").alias("pairs"), F.first("members").alias("members"))
+            possible, rows_left, largest = outside.agg(*(F.coalesce(x, F.lit(0)) for x in (F.sum("pairs"), F.sum("members"), F.max("members")))).first()
+            complete = possible <= FEW_PAIRS * rows_left or partners >= largest
             pairs = unconnected_pairs(groups, None if complete else partners)
         pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
         tried = pairs if tried is None else tried.unionByName(pairs)
-        found = saved(linked(pairs, segments(texts, classes, pairs, frequent)), "near-links")
-        links = found if links is None else links.unionByName(found)
-        roots = components(links)
+        if not pairs.isEmpty():
+            roots = merged_roots(roots, saved(linked(pairs, segments(texts, classes, pairs, frequent)), "near-links"))
         partners = partners * MORE_PARTNERS or PARTNERS
 
     classes = classes.join(roots, F.col("class") == F.col("node"), "left").select("class", "first", F.coalesce("root", "class").alias("root"))
     least = classes.groupBy("root").agg(F.min("first").alias("least"))
     group = classes.where("class <> 0").join(least, "root").select("class", "least")
     least = {"component_id": F.coalesce("least.doc", "doc"), "component_body": F.coalesce("least.body", "body")}
-    return rows.join(group, "class", "left").select("doc", "body", F.col("size").alias("n_shingles"), *(v.alias(k) for k, v in least.items()))
+    return documents.join(group, "class", "left").select("doc", "body", F.col("size").alias("n_shingles"), *(v.alias(k) for k, v in least.items()))
 
 
 def near_duplicate_components_job(spark: SparkSession, sf_dir: str) -> DataFrame:
