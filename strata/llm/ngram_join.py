@@ -32,7 +32,7 @@ from strata.llm.text import Words, broadcast_if_small, mixed, saved, text_sessio
 #: So many of the most frequent shingles are put last in the global order. This bounds what every
 #: task is sent; the order changes the time that the search takes, but never its result.
 FREQUENT = 1_000_000
-FRAGMENTS = 4
+FRAGMENTS = 3
 
 
 def distinct_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +135,7 @@ def sharing_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def fragments(frequent: np.ndarray):
     """Each text's set, cut at fixed places of the global order; the frequent shingles at its end are the last fragment."""
-    cuts = (np.arange(1, FRAGMENTS - 1) * (2**64 // (FRAGMENTS - 1))).astype(np.uint64)
+    cuts = np.array([k * (2**64 // (FRAGMENTS - 1)) for k in range(1, FRAGMENTS - 1)], np.uint64)
 
     def run(texts: pa.Array) -> pa.Array:
         values, first = distinct_shingles(texts)
@@ -156,17 +156,31 @@ def segments(texts: DataFrame, classes: DataFrame, pairs: DataFrame, frequent: n
     """Every fragment of every class in ``pairs`` as a row of its own, from the text of the class's first document."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     chosen = saved(classes.join(named, "class").select("class", F.col("first.doc").alias("of"), F.col("first.body").alias("in")), "compared-classes")
-    found = texts.join(broadcast_if_small(chosen), F.expr("doc <=> of AND body = in")).dropDuplicates(["class"])
+    found = texts.join(broadcast_if_small(chosen), F.expr("doc <=> of AND body = in"))
     cut = F.arrow_udf(fragments(frequent), "array<array<long>>")("text")
-    return saved(found.select("class", F.posexplode(cut).alias("fragment", "shingles")), "shingle-fragments")
+    sets = saved(found.select("class", F.posexplode(cut).alias("fragment", "shingles")), "shingle-fragments")
+    # Only rows that repeat both id and text give a class twice.
+    return sets if sets.count() == FRAGMENTS * chosen.count() else saved(sets.dropDuplicates(["class", "fragment"]), "shingle-fragments")
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those candidate pairs (``a``, ``b``) that overlap by 80 %; counts per fragment are summed per pair."""
-    met = pairs.join(sets.toDF("a", "fragment", "in_a"), "a").join(sets.toDF("b", "fragment", "in_b"), ["b", "fragment"])
-    part = met.select("a", "b", F.size(F.array_intersect("in_a", "in_b")).alias("common"), (F.size("in_a") + F.size("in_b")).alias("sizes"))
-    summed = part.groupBy("a", "b").agg(F.sum("common").alias("common"), F.sum("sizes").alias("sizes"))
-    return summed.where("100 * common >= 80 * (sizes - common)").select("a", "b")
+    """Those candidate pairs (``a``, ``b``) that overlap by 80 %.
+
+    One fragment after another, counts are summed per pair; a pair whose remaining
+    fragments can't make up for what it lacks is not followed further. Pairs that
+    merely share a passage end early, since frequent shingles come last.
+    """
+    sizes = sets.groupBy("class").agg(F.sum(F.size("shingles")).alias("n"))
+    left = pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b").select("*", F.lit(0).alias("common"), F.col("size_a").alias("rest_a"), F.col("size_b").alias("rest_b"))
+    for k in range(FRAGMENTS):
+        left = saved(left, "pairs-left")
+        part = sets.where(F.col("fragment") == k)
+        first = part.toDF("a", "fragment", "in_a").join(broadcast_if_small(left), "a")
+        second = part.toDF("b", "fragment", "in_b").join(broadcast_if_small(left.select("a", "b")), "b")
+        met = first.drop("fragment").join(second.drop("fragment"), ["a", "b"])
+        summed = met.select("a", "b", "size_a", "size_b", (F.col("common") + F.size(F.array_intersect("in_a", "in_b"))).alias("common"), (F.col("rest_a") - F.size("in_a")).alias("rest_a"), (F.col("rest_b") - F.size("in_b")).alias("rest_b"))
+        left = summed.where("9 * (common + least(rest_a, rest_b)) >= 4 * (size_a + size_b)")
+    return left.select("a", "b")
 
 
 def different_groups(shared: DataFrame) -> DataFrame:

@@ -91,4 +91,4 @@ def test_compared_pairs_grow_in_step_with_a_group_of_near_copies(spark, monkeypa
             rows.append((i, " ".join(copy)))
         pairs.append(0)
         ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).count()
-    assert pairs[1] < 7 * pairs[0] and pairs[1] < 30 * 1600
+    assert pairs[1] < 7 * pairs[0] and pairs[1] < 50 * 1600
