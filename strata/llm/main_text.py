@@ -10,14 +10,16 @@ where they last do; the blocks between are the main text, with the short
 paragraphs next to them in the same container or article.
 
 Nulls and odd rows: a null or empty page has an empty text. Unclosed elements
-end with the page or with an enclosing element; a page that is not HTML is one
-block. Repeated rows give repeated results.
+end where HTML ends them, with an enclosing element or with the page; a page that is not HTML is one
+block. Repeated rows give repeated results, an empty table gives none. The header
+of an article belongs to it, since it holds the title.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.text import text_session
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^'">])*+)>""", re.S)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>""", re.S)
 SPACE = re.compile(r"[ \t\n\r\f\v\xa0]+")
 #: Elements whose content is not markup, or not shown.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "select", "object"}
@@ -40,8 +42,12 @@ SIDE = {"nav", "footer", "aside", "button", "menu", "dialog"}
 #: Elements that belong to the controls of a form around them.
 CONTROLS = {"label", "legend"}
 MAIN = {"article", "main"}
+#: Elements that end by themselves where one of these begins; a paragraph ends at any block.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Words in a class, id or role that mark what is not part of an article.
-SIDE_NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|login|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|widget)(?![a-z])""", re.I)
+SIDE_WORD = re.compile(r"ads?|advert\w*|banner|breadcrumbs?|comment(?:s|list|ary)?|complementary|consent|contentinfo|cookies?|disqus|footer|login|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|respond|responses?|search|shar(?:e|ing)|sidebar|signup|social|sponsor\w*|subscribe|widget")
+#: Words that may stand beside them; any other, as in ``job-search``, names a subject.
+PLAIN_WORD = re.compile(r"area|articles?|bar|bottom|box|buttons?|block|container|content|form|group|header|icons?|inner|items?|js|left|links?|list|main|outer|page|panel|posts?|right|section|site|thread|top|wrap|wrapper|\d*")
 ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"']++))?""")
 UNSHOWN = re.compile(r"display\s*:\s*none", re.I)
 
@@ -76,40 +82,67 @@ def hidden(attributes: str) -> bool:
     return "hidden" in has or has.get("aria-hidden") == "true" or "hidden" in has.get("class", "").split() or bool(UNSHOWN.search(has.get("style", "")))
 
 
+@lru_cache(10_000)
+def named_aside(attributes: str) -> bool:
+    """Whether a class, id or role consists of words for side parts, and perhaps plain ones."""
+    for x in ATTRIBUTE.finditer(attributes):
+        if x[1].lower() in ("class", "id", "role"):
+            for name in (x[2] or "").strip("\"'").lower().split():
+                words = re.split("[-_]+", name)
+                if any(map(SIDE_WORD.fullmatch, words)) and all(SIDE_WORD.fullmatch(w) or PLAIN_WORD.fullmatch(w) for w in words):
+                    return True
+    return False
+
+
 def blocks(html: str) -> list[Block]:
     """All blocks of text that a page shows."""
     out, text, size, at = [], [], 0, 0
-    open_: list[tuple[str, Region, int]] = []
+    # Per open element its name, region and number, and the number of the container around it.
+    open_: list[tuple[str, Region, int, int]] = []
+    names: Counter[str] = Counter()
     here = page = Region(TEXT, False, 0, 0)
     links = elements = 0
 
     def close_block():
         nonlocal text, size
+        if not text:
+            return
         line = SPACE.sub(" ", unescape("".join(text))).strip()
         if line:
-            around = (number for name, _, number in reversed(open_[:-1]) if name not in TEXTUAL)
-            out.append(Block(line, size, here, {open_[-1][2] if open_ else 0, next(around, 0)}))
+            out.append(Block(line, size, here, set(open_[-1][2:]) if open_ else {0}))
         text, size = [], 0
 
     def add(piece: str):
         nonlocal size
-        if here.kind != UNSEEN:
+        if piece and here.kind != UNSEEN:
             text.append(piece)
             size += 0 if links else len(piece.strip())
 
-    while found := TAG.search(html, at):
+    def leave():
+        nonlocal here
+        name = open_.pop()[0]
+        names[name] -= 1
+        here = open_[-1][1] if open_ else page
+        return name
+
+    last = html.rfind(">") + 1
+    while found := TAG.search(html, at, last):
         add(html[at : found.start()])
         at, name = found.end(), (found[2] or "").lower()
         if not name:
+            at = len(html) if found[0].startswith("<!--") and not found[0].endswith("-->") else at
             continue
+        if not found[1] and name not in INLINE:
+            while open_ and (open_[-1][0] == "p" or open_[-1][0] in ENDED_BY.get(name, ())):
+                close_block()
+                leave()
         if found[1]:
             if name == "a":
                 links = max(0, links - 1)
-            if any(x[0] == name for x in open_):
+            if names[name]:
                 close_block()
-                while open_.pop()[0] != name:
+                while leave() != name:
                     pass
-                here = open_[-1][1] if open_ else page
             elif name not in INLINE:
                 close_block()
         elif name in RAW:
@@ -122,9 +155,9 @@ def blocks(html: str) -> list[Block]:
             if name not in ("html", "body"):
                 if hidden(found[3]):
                     kind = UNSEEN
-                elif name in SIDE or name == "header" and not here.inside or name in CONTROLS and any(x[0] == "form" for x in open_):
+                elif name in SIDE or name == "header" and not here.inside or name in CONTROLS and names["form"]:
                     kind = BESIDE
-                elif name not in MAIN and SIDE_NAME.search(found[3]):
+                elif name not in MAIN and named_aside(found[3]):
                     kind = NAMED
                 elif name == "form":
                     kind = FORM
@@ -136,7 +169,9 @@ def blocks(html: str) -> list[Block]:
                 if kind or name in MAIN:
                     main = name in MAIN and UNSEEN not in (kind, here.kind)
                     here = Region(TEXT if main else max(kind, here.kind), here.inside or main, here.depth + (kind > TEXT), elements)
-                open_.append((name, here, elements))
+                around = 0 if not open_ else open_[-1][3] if open_[-1][0] in TEXTUAL else open_[-1][2]
+                open_.append((name, here, elements, around))
+                names[name] += 1
             elif name not in INLINE:
                 close_block()
     add(html[at:])
@@ -155,7 +190,8 @@ def beside_nothing(found: list[Block]) -> tuple[list[Block], bool]:
     held: Counter[Region] = Counter()
     for x in able:
         held[x.region] += x.size
-    depth = min((x.depth for x, n in held.items() if n >= SURGE * max(held.values())), default=0)
+    least = SURGE * max(held.values(), default=0)
+    depth = min((x.depth for x, n in held.items() if n >= least), default=0)
     return [x for x in able if x.region.depth <= depth], has_main
 
 
@@ -174,7 +210,8 @@ def between_surge_and_dive(html: str | None) -> str:
     sizes = [x.size for x in found]
     sums = [sum(sizes[max(0, i - WINDOW // 2) : i + WINDOW // 2 + 1]) for i in range(len(sizes))]
     # An article of links only has no surge, but is one text all the same.
-    dense = [i for i, x in enumerate(sums) if (sizes[i] or in_article) and x >= SURGE * max(sums)]
+    least = SURGE * max(sums, default=0)
+    dense = [i for i, x in enumerate(sums) if (sizes[i] or in_article) and x >= least]
     if not dense:
         return ""
     return "\n".join(x.line for x in found[stretched(found, dense[0], -1, in_article) : stretched(found, dense[-1], 1, in_article) + 1])

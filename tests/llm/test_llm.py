@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -175,11 +176,23 @@ def test_best_inner_products_equal_brute_force(spark):
     ("<body style='overflow: hidden'><article style='overflow: hidden'><p class='overflow-hidden'>whole</p><p class='a hidden'>no</p><p hidden>no</p></article>", "whole"),
     ("<ul><li><a>Home</a></ul><div><p>" + "</p><p>".join(["a" * n for n in (20, 3000, 30, 31, 32)]) + "</p></div>", "\n".join("a" * n for n in (20, 3000, 30, 31, 32))),
     ("<main><p>text</p><div id='comments'><article>no</article></div></main>", "text"),
+    ("<article><h1>T</h1><p class='share'>Share<p>text<p>text</article>", "T\ntext\ntext"),
+    ("<article><ul><li class='ad'>no<li>one<li>two</ul><table><tr><td class='ad'>no<td>cell<tr><td>next</table></article>", "one\ntwo\ncell\nnext"),
+    ("<article><section id='job-search'><p class='notice-of-death'>text</p></section><div class='commentlist'>no</div><div class='respond'>no</div></article>", "text"),
+    ("<div><p>" + "long text " * 9 + "</p></div><div id='responses'><p>" + "reader text " * 9 + "</p></div>", ("long text " * 9).strip()),
+    ("<article><p title=don't>text</p><p title='a > b'>more</p></article><!-- a > b", "text\nmore"),
 ])
 def test_main_text(page, text):
     assert main_text.between_surge_and_dive(page) == text
 
 
+@pytest.mark.parametrize("piece", ["<p>", "<a ", "<div>", "<blockquote>x", "<a b=\"", "<li><b>x", "<!--", "<"])
+def test_a_large_page_of_unclosed_tags_takes_no_time(piece):
+    begun = time.process_time()
+    main_text.between_surge_and_dive(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - begun < 5
+
+
 def test_tokens_of_sections_add_up(spark, odd, tmp_path):
     import base64
 
