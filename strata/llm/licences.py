@@ -9,8 +9,9 @@ from ordinary text. It learns from variants of the notices below, with words
 lost and neighbours added, and from a bounded sample of the corpus's own
 paragraphs as the class ``unknown``. Its probabilities are calibrated on held-out
 variants by one temperature. A prediction counts as confirmed only if the
-paragraph also covers a notice of that family well; otherwise it is reported as
-``unknown``.
+paragraph also covers a notice of that family well and has the words that set
+it apart from every other family's notices; otherwise it is reported as
+``unknown``. So licences that are not listed here are not taken for similar ones.
 
 Nulls and odd rows: null and empty texts hold no notices. A text without line
 breaks is one paragraph, however long. Repeated rows are reported repeatedly. An
@@ -19,8 +20,10 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,20 +32,58 @@ from pyspark.sql import functions as F
 
 from strata.llm.text import text_session
 
-#: Common notices of each family, as they stand in files and at the end of texts.
-NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.", "SPDX-License-Identifier: Apache-2.0"],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", "Released under the BSD License.", "Use of this source code is governed by a BSD-style license.", "SPDX-License-Identifier: BSD-3-Clause"],
-    "CC-BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-SA": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC0": ["To the extent possible under law, the author has waived all copyright and related rights to this work.", "Released under CC0 1.0 Universal."],
-    "GPL": ["This work is licensed under the GNU General Public License, version 3.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation", "SPDX-License-Identifier: GPL-3.0-or-later"],
-    "LGPL": ["This work is licensed under the GNU Lesser General Public License, version 3.", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation", "SPDX-License-Identifier: LGPL-3.0-or-later"],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "SPDX-License-Identifier: MIT"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"],
+#: Sentences of each licence's own text or of its recommended notice.
+TEXTS = {
+    "AGPL": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", "Use of this source code is governed by a BSD-style license."],
+    "CC0": ["To the extent possible under law, the author has waived all copyright and related rights to this work."],
+    "GPL": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "LGPL": ["under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "all rights reserved": ["All rights reserved.", "Copyright. All rights reserved. No part of this publication may be reproduced without permission."],
 }
+#: Each family's SPDX identifiers and the names that notices call it by.
+NAMES = {
+    "AGPL": (["AGPL-3.0"], ["GNU Affero General Public License, version 3"]),
+    "Apache-1.1": (["Apache-1.1"], ["Apache License, Version 1.1"]),
+    "Apache-2.0": (["Apache-2.0"], ["Apache License, Version 2.0"]),
+    "BSD": (["BSD-2-Clause", "BSD-3-Clause"], ["BSD License"]),
+    "BSL-1.0": (["BSL-1.0"], ["Boost Software License, Version 1.0"]),
+    "CC0": (["CC0-1.0"], ["CC0 1.0 Universal"]),
+    "EPL-1.0": (["EPL-1.0"], ["Eclipse Public License, Version 1.0"]),
+    "EPL-2.0": (["EPL-2.0"], ["Eclipse Public License, Version 2.0"]),
+    "GPL": (["GPL-2.0", "GPL-3.0"], ["GNU General Public License, version 2", "GNU General Public License, version 3"]),
+    "ISC": (["ISC"], ["ISC License"]),
+    "LGPL": (["LGPL-2.1", "LGPL-3.0"], ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License, version 3"]),
+    "MIT": (["MIT"], ["MIT License"]),
+    "MPL-1.1": (["MPL-1.1"], ["Mozilla Public License, version 1.1"]),
+    "MPL-2.0": (["MPL-2.0"], ["Mozilla Public License, version 2.0"]),
+    "Unlicense": (["Unlicense"], ["Unlicense"]),
+    "Zlib": (["Zlib"], ["zlib License"]),
+}
+#: The Creative Commons licences: short and long spelling of what each adds to attribution.
+CREATIVE_COMMONS = {"": "", "-SA": "-ShareAlike", "-ND": "-NoDerivatives", "-NC": "-NonCommercial", "-NC-SA": "-NonCommercial-ShareAlike", "-NC-ND": "-NonCommercial-NoDerivatives"}
+
+
+def notices() -> dict[str, list[str]]:
+    """The notices of each family: its own sentences and the usual wordings around its names."""
+    out = {family: list(texts) for family, texts in TEXTS.items()}
+    for family, (codes, names) in NAMES.items():
+        found = out.setdefault(family, [])
+        found += [f"SPDX-License-Identifier: {x}" for x in codes]
+        found += [f"{verb} under the {x}" for x in names for verb in ("Licensed", "Released")]
+    for short, long in CREATIVE_COMMONS.items():
+        found = out.setdefault(f"CC-BY{short}", [])
+        for version in ("3.0", "4.0"):
+            found += [f"Licensed under CC BY{short} {version}", f"SPDX-License-Identifier: CC-BY{short}-{version}", f"licensed under a Creative Commons Attribution{long} {version} International License"]
+    return dict(sorted(out.items()))
+
+
+NOTICES = notices()
 FAMILIES = ["unknown", *NOTICES]
 #: Letters and digits of ASCII count, in lower case; other ASCII characters separate words.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -51,12 +92,16 @@ WRAPPED = 8
 FOUND = "doc_id long, paragraph int, family string, probability double, similarity double, confirmed boolean"
 
 
-def pairs(paragraph: bytes) -> set[tuple[bytes, bytes]]:
+def pairs(paragraph: bytes) -> frozenset[tuple[bytes, bytes]]:
     words = paragraph.translate(PLAIN).split()
-    return set(zip(words, words[1:]))
+    return frozenset(zip(words, words[1:]))
 
 
-NOTICE_PAIRS = {family: [pairs(x.encode()) for x in notices] for family, notices in NOTICES.items()}
+NOTICE_PAIRS = {family: [pairs(x.encode()) for x in texts] for family, texts in NOTICES.items()}
+#: In how many families' notices a word pair stands.
+SPREAD = Counter(x for sets in NOTICE_PAIRS.values() for x in set().union(*sets))
+#: Word pairs that name a licence stand in the notices of so many families at most: its own and another version's.
+NAMING = 2
 
 
 @dataclass
@@ -76,8 +121,8 @@ class Classifier:
 def variants(seed: int, count: int) -> list[tuple[set, int]]:
     """Notices with words lost at random and foreign words around them."""
     random, out = np.random.default_rng(seed), []
-    for family, notices in NOTICES.items():
-        for notice in notices:
+    for family, texts in NOTICES.items():
+        for notice in texts:
             words = notice.encode().translate(PLAIN).split()
             for loss in np.linspace(0, 0.3, count):
                 left = [w for w in words if random.random() >= loss]
@@ -113,9 +158,26 @@ def fit_licences(ordinary: list[bytes], seed: int = 5, rounds: int = 400) -> Cla
     return model
 
 
-def similarity(found: set, family: str) -> float:
-    """The largest share of a notice's word pairs that a paragraph has."""
-    return max(len(found & notice) / len(notice) for notice in NOTICE_PAIRS[family])
+def tells_apart(found: set, notice: frozenset, family: str) -> bool:
+    """Whether a paragraph has the words that set a notice apart from those of all other families, and from unknown licences."""
+    return any(SPREAD[x] <= NAMING for x in found & notice) and all(found & x for x in differences(notice, family))
+
+
+@lru_cache(None)
+def differences(notice: frozenset, family: str) -> list[frozenset]:
+    """What a notice has and a notice of another family lacks, for each such notice; only the smallest sets."""
+    out: list[frozenset] = []
+    for x in sorted({notice - other for name, sets in NOTICE_PAIRS.items() if name != family for other in sets}, key=len):
+        if not any(y <= x for y in out):
+            out.append(x)
+    return out
+
+
+def similarity(found: set, family: str, least: float = 0.0) -> float:
+    """The largest share of a notice's word pairs that a paragraph has; at ``least`` and above only if they tell the family."""
+    shares = sorted(((len(found & x) / len(x), i) for i, x in enumerate(NOTICE_PAIRS[family])), reverse=True)
+    told = (s for s, i in shares if s < least or tells_apart(found, NOTICE_PAIRS[family][i], family))
+    return next(told, 0.0)
 
 
 def wrapped_notices(model: Classifier, lines: list[bytes], least: float) -> dict[int, tuple[int, int, float, float]]:
@@ -134,12 +196,12 @@ def wrapped_notices(model: Classifier, lines: list[bytes], least: float) -> dict
                 break
             new = (own[j] | across[j - 1]) - found
             found |= new
-            if new and len(found) > 1 and any(len(found & x) >= least * len(x) for sets in NOTICE_PAIRS.values() for x in sets):
+            if new and len(found) > 1 and any(SPREAD[x] <= NAMING for x in found) and any(len(found & x) >= least * len(x) for sets in NOTICE_PAIRS.values() for x in sets):
                 p = model.predict(found)
-                if (k := int(p.argmax())) and (s := similarity(found, FAMILIES[k])) >= least:
+                if (k := int(p.argmax())) and (s := similarity(found, FAMILIES[k], least)) >= least:
                     runs.append((-s, j - i + 1, i, k, float(p[k])))
     for i, found in enumerate(own if runs else []):
-        if found and (k := int((p := model.predict(found)).argmax())) and (s := similarity(found, FAMILIES[k])) >= least:
+        if found and (k := int((p := model.predict(found)).argmax())) and (s := similarity(found, FAMILIES[k], least)) >= least:
             runs.append((-s, 1, i, k, float(p[k])))
     taken, out = set(), {}
     for s, n, i, k, p in sorted(runs):
@@ -171,7 +233,7 @@ def scanned(model: Classifier, least: float):
                         continue
                     p = model.predict(found)
                     if (k := int(p.argmax())) != 0:
-                        s = similarity(found, FAMILIES[k])
+                        s = similarity(found, FAMILIES[k], least)
                         rows.append(row)
                         out.append((number, FAMILIES[k] if s >= least else "unknown", float(p[k]), s, s >= least))
             columns = list(zip(*out)) or [()] * 5

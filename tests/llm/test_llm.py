@@ -230,6 +230,36 @@ def test_licences_are_told_from_text(spark):
     assert {(x.doc_id, x.paragraph, x.family) for x in got} == {(1, 1, "Apache-2.0"), (2, 0, "MIT")}
 
 
+def test_similar_licences_are_told_apart():
+    model = licences.fit_licences([b"The cat sat on the mat.", b"More text of the same kind"])
+    notices = {
+        "SPDX-License-Identifier: GPL-2.0-only": "GPL",
+        "SPDX-License-Identifier: EPL-2.0": "EPL-2.0",
+        "SPDX-License-Identifier: AGPL-3.0-or-later": "AGPL",
+        "SPDX-License-Identifier: MPL-1.1": "MPL-1.1",
+        "redistribute it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, version 3": "AGPL",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA",
+        "Licensed under the Eclipse Public License, Version 2.0.": "EPL-2.0",
+        # Licences that the classifier does not know.
+        "Licensed under the Harbour Public License, Version 2.0.": "unknown",
+        "SPDX-License-Identifier: CDDL-1.0": "unknown",
+        "Licensed under the European Union Public License, Version 1.2": "unknown",
+    }
+    batch = pa.record_batch([pa.array(range(len(notices)), pa.int64()), pa.array(list(notices))], ["doc_id", "text"])
+    found = {x["doc_id"]: x["family"] for b in licences.scanned(model, 0.6)([batch]) for x in b.to_pylist()}
+    assert [found.get(i, "unknown") for i in range(len(notices))] == list(notices.values())
+
+
+def test_every_listed_notice_is_confirmed_as_its_own_family():
+    model = licences.fit_licences([b"The cat sat on the mat."])
+    for family, texts in licences.NOTICES.items():
+        for text in texts:
+            found = licences.pairs(text.encode())
+            assert licences.FAMILIES[int(model.predict(found).argmax())] == family, text
+            assert licences.similarity(found, family, 0.6) == 1.0, text
+
+
 def test_wrapped_licence_notices_are_seen_whole():
     gpl = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or"
     bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:"
