@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import duck_rows, rows
-from strata.plans import admission, cohorts, customers, devices, history, incremental, quality, runs, sales, staff, telemetry
+from strata.plans import accounts, admission, closing, cohorts, customers, devices, history, incremental, quality, runs, sales, series, staff, telemetry
 
 CASES = {
     "valid_purchases": (sales.valid_purchases_job, sales.VALID_PURCHASES_SQL),
@@ -50,6 +50,9 @@ CASES = {
     "sales_with_profile": (history.sales_with_profile_at_sale_job, history.SALES_WITH_PROFILE_SQL),
     "parked_sales": (history.release_parked_sales_job, history.PARKED_SALES_SQL),
     "retention_cohorts": (cohorts.customer_retention_cohorts_job, cohorts.RETENTION_COHORTS_SQL),
+    "linked_accounts": (accounts.linked_customer_accounts_job, accounts.LINKED_ACCOUNTS_SQL),
+    "month_end_close": (closing.month_end_close_job, closing.MONTH_END_CLOSE_SQL),
+    "regular_series": (series.regular_sensor_series_job, series.REGULAR_SERIES_SQL),
     "strict_load": (admission.strict_landing_load_job, admission.STRICT_LOAD_SQL),
     "battery_forecast": (devices.battery_life_forecast_job, devices.BATTERY_FORECAST_SQL),
     "temperature_outliers": (devices.device_temperature_outliers_job, devices.TEMPERATURE_OUTLIERS_SQL),
