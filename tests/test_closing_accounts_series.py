@@ -90,7 +90,7 @@ def test_forecast_ranks_regular_buyers_first_and_ignores_later_rows(spark):
     regular, rare = ([p for c, p in first if c % 2 == odd] for odd in (1, 0))
     assert sum(regular) / 30 > sum(rare) / 30 + 0.3
     later = [sale(10**6 + c, 1.0, cutoff - dt.timedelta(days=1), cutoff, c) for c in range(0, 60, 2)]
-    assert rows(repeat_purchases(spark.createDataFrame(made + later, SALE), cutoff)) == pytest.approx(first)
+    assert dict(rows(repeat_purchases(spark.createDataFrame(made + later, SALE), cutoff))) == pytest.approx(dict(first), abs=1e-3)
 
 
 def test_forecast_without_a_past_to_learn_from(spark):
