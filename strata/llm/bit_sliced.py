@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from strata.llm.text import text_session
 
-ROWS, QUERIES = 16_384, 256
+#: Stored rows are copied once per group of queries, so these groups are large; queries are few and are copied once per block of rows.
+ROWS, QUERIES = 16_384, 4_096
 BEST = "query_id long, vec_id long, score long"
 
 
