@@ -35,6 +35,8 @@ from strata.llm.text import Words, text_session
 RADIUS, BLOCKS, BITS = 15, 4, 16
 #: Items that are sent to the tasks at a time.
 CHUNK = 2_000
+#: Shared shingles that are turned into windows at a time; a text and an item that repeat the same words share very many.
+SHARED = 1_000_000
 FLIPS = np.array([sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(BITS), n)], np.uint64)
 FOUND = "doc_id long, body long, item_id long, similarity double, first_word long, n_words long"
 
@@ -78,13 +80,17 @@ class Items:
         """Rows of text, first word and length: item-sized windows around shared shingles, each once."""
         a, b = (np.searchsorted(self.keys, shingles, side) for side in ("left", "right"))
         hits = np.flatnonzero(b > a)
-        many = (b - a)[hits]
-        entry = np.repeat(a[hits] - np.cumsum(many) + many, many) + np.arange(many.sum())
-        at = np.repeat(hits, many)
-        row = np.searchsorted(first, at, "right") - 1
-        size = np.minimum(self.sizes[entry], counts[row])
-        begin = np.clip(at - first[row] - self.places[entry], 0, counts[row] - size)
-        return np.unique(np.stack([row, begin, size], axis=1), axis=0)
+        slices = np.cumsum((b - a)[hits]) // SHARED
+        found = [np.empty((0, 3), np.int64)]
+        for at in np.split(hits, np.flatnonzero(np.diff(slices)) + 1):
+            many = (b - a)[at]
+            entry = np.repeat(a[at] - np.cumsum(many) + many, many) + np.arange(many.sum())
+            at = np.repeat(at, many)
+            row = np.searchsorted(first, at, "right") - 1
+            size = np.minimum(self.sizes[entry], counts[row])
+            begin = np.clip(at - first[row] - self.places[entry], 0, counts[row] - size)
+            found.append(np.unique(np.stack([row, begin, size], axis=1), axis=0))
+        return np.unique(np.concatenate(found), axis=0)
 
     def short_runs(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
         """Row of text, item, first word and length, wherever a text has all words of a short item in a row."""

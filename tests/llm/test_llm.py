@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 import time
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +105,40 @@ def test_benchmark_passages_are_found_also_when_edited(spark):
     assert {(x.doc_id, x.item_id) for x in got.collect()} == {*((k, k) for k in range(5)), (10, 4), (13, 2)}
 
 
+def test_edited_benchmark_passages_are_found_as_by_comparing_every_window():
+    r = random.Random(4)
+    items = {i: words(1000 + i, r.choice([9, 14, 25, 60, 200])) for i in range(60)}
+    texts = []
+    for i in range(300):
+        copy = list(items[i % 60])
+        for _ in range(r.randrange(4)):
+            at = r.choice([0, len(copy) - 1, r.randrange(len(copy))])
+            copy[at : at + r.randrange(2)] = r.choice([[], ["changed"]])
+        texts.append([*words(i, 30), *copy, *words(i + 500, 30)])
+    shingles = lambda w: Counter(tuple(w[k : k + 5]) for k in range(len(w) - 4))
+    wanted = set()
+    for row, text in enumerate(texts):
+        item = items[row % 60]
+        cut = (shingles(text[k : k + len(item)]) for k in range(len(text) - len(item) + 1))
+        if max(decontaminate.similarity(x, shingles(item)) for x in cut) >= 0.8:
+            wanted.add((row, row % 60))
+    known = decontaminate.Items(list(items), [" ".join(x) for x in items.values()])
+    batch = pa.record_batch({"doc_id": pa.array(range(300), pa.int64()), "body": pa.array(range(300), pa.int64()), "text": pa.array([" ".join(x) for x in texts])})
+    found = {(x["doc_id"], x["item_id"]) for b in decontaminate.searched(known, 0.8)([batch]) for x in b.to_pylist()}
+    assert len(wanted) > 100 and found <= wanted
+    assert len(found) >= 0.98 * len(wanted)
+
+
+def test_texts_and_items_that_repeat_the_same_words_stay_cheap():
+    known = decontaminate.Items([1], ["la " * 200])
+    shingles = np.full(50_000, known.keys[0])
+    tracemalloc.start()
+    found = known.windows(shingles, np.array([0, len(shingles)]), np.array([len(shingles) + 4]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == len(shingles) + 4 - 200 + 1 and peak < 400 << 20
+
+
 def test_short_benchmark_items_are_found_in_quotes_and_inside_texts(spark):
     items = [(k, " ".join(words(200 + k, n))) for k, n in enumerate((1, 3, 5, 13, 21))]
     around = [("\"", "\""), ("(", ")."), ("**", "**"), ("\u201c", "\u201d,"), ("\u00ab", "\u00bb")]
