@@ -208,9 +208,13 @@ class DailySalesTable:
     def __init__(self, spark: SparkSession, path: str, customers: DataFrame):
         self.spark, self.path, self.customers = spark, path, customers
 
-    def merge(self, valid_batch: DataFrame, day: int) -> None:
-        """Add one day, named yyyyMMdd; 0 names the initial load."""
-        joined = sales.survivors(valid_batch).join(self.customers.withColumn(MATCHED, F.lit(True)), "customer_id", "left")
+    def merge(self, valid_batch: DataFrame, day: int, customers: DataFrame | None = None) -> None:
+        """Add one day, named yyyyMMdd; 0 names the initial load.
+
+        ``customers`` may hold the batch's own customers only; by default all are joined.
+        """
+        known = self.customers if customers is None else customers
+        joined = sales.survivors(valid_batch).join(known.withColumn(MATCHED, F.lit(True)), "customer_id", "left")
         rows = joined.select(*sales.ENRICHED_COLUMNS, F.coalesce(F.col(MATCHED), F.lit(False)).alias(MATCHED))
         overwrite_table(rows, f"{self.path}/data/{DAY}={day}")
 
@@ -224,18 +228,32 @@ class DailySalesTable:
         return enriched_view(stored.withColumn("__rank", newest).where("__rank = 1"))
 
 
+def _split_by_day(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` with a folder per day, so that a day's merge reads its own rows and no others."""
+    overwrite_table(gathered(rows, [DAY]), path, partition_by=[DAY])
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def daily_incremental_load(raw: DataFrame, shoppers: DataFrame, path: str, start: str) -> DataFrame:
     """Enriched sales over rows landed before ``start``, then one merge per later
-    UTC landing date. Returns the enriched table."""
+    UTC landing date. Returns the enriched table.
+
+    The later rows and the customers they name are split by day once. Otherwise
+    every merge would read all sales and shuffle all customers again.
+    """
     spark = raw.sparkSession
     customers = write_and_read(sales.clean_shoppers(shoppers), f"{path}/customers")
     table, start_ts = DailySalesTable(spark, path, customers), F.lit(start).cast("timestamp")
     version = _next_history_version(spark, path)
     table.merge(sales.valid_purchases(raw.where(F.col("landed_at") < start_ts)), 0)
     record_write(spark, path, version, "WRITE", {"before": start}, f"{path}/data/{DAY}=0")
-    later = raw.where(F.col("landed_at") >= start_ts)
+    landed = raw.where(F.col("landed_at") >= start_ts).withColumn(DAY, run_id_of("landed_at").cast("int"))
+    later = _split_by_day(landed, f"{path}/landed")
+    buyers = _split_by_day(customers.join(later.select(DAY, "customer_id").distinct(), "customer_id"), f"{path}/buyers")
     name = lambda day: int(day.strftime("%Y%m%d"))
-    for day in in_order(landing_days(later), lambda day: table.merge(sales.valid_purchases(later.where(landed_on(day))), name(day))):
+    of = lambda rows, day: rows.where(F.col(DAY) == name(day)).drop(DAY)
+    merge = lambda day: table.merge(sales.valid_purchases(of(later, day)), name(day), of(buyers, day))
+    for day in in_order(landing_days(later), merge):
         version += 1
         record_write(spark, path, version, "MERGE", {"day": str(day)}, f"{path}/data/{DAY}={name(day)}")
     return table.as_of()

@@ -80,3 +80,26 @@ def test_faulty_levels_are_no_battery_swaps(spark):
 @pytest.mark.parametrize("values, mean", [([0.004, 0.006], 0.01), ([0.004, 0.004], 0.0), ([1.005], 1.01), ([-1.005], -1.01), ([1.0, 2.0, 2.0], 1.67), ([None, float("nan")], None)])
 def test_means_are_rounded_once(spark, values, mean):
     assert spark.createDataFrame([(v,) for v in values], "v double").agg(rounded_mean(F.col("v"))).first()[0] == mean
+
+
+def test_a_daily_merge_reads_only_its_own_customers(spark, scratch, monkeypatch):
+    shoppers = spark.createDataFrame([(i, f"N{i}", None, "2024-01-01", "France", "Premium", "f", dt.datetime(2025, 1, 1)) for i in range(50)], SHOPPERS)
+    rows = [(day * 10 + i, customer, "P", 1, 5.0, "2025-03-01 10:00:00", f"f{day}", dt.datetime(2025, 3, day), None)
+            for day, bought in {1: [1, 2], 2: [3, 3, 99], 3: [4, None]}.items() for i, customer in enumerate(bought)]
+    read, merge = {}, incremental.DailySalesTable.merge
+
+    def noted(table, batch, day, customers=None):
+        read[day] = sorted(r.customer_id for r in (table.customers if customers is None else customers).collect())
+        merge(table, batch, day, customers)
+
+    monkeypatch.setattr(incremental.DailySalesTable, "merge", noted)
+    raw = spark.createDataFrame(rows, SALES)
+    out = incremental.daily_incremental_load(raw, shoppers, f"{scratch}/daily", "2025-03-02 00:00:00")
+    assert read == {0: list(range(50)), 20250302: [3], 20250303: [4]}
+    full = sales.enriched_from_raw(raw, shoppers)
+    assert sorted(map(repr, out.collect())) == sorted(map(repr, full.select(*out.columns).collect()))
+
+
+def test_a_daily_load_without_later_sales(spark, scratch, shoppers):
+    raw = spark.createDataFrame([sale(5.0, "2025-03-01 10:00:00", 1)], SALES)
+    assert incremental.daily_incremental_load(raw, shoppers, f"{scratch}/daily", "2025-04-01 00:00:00").count() == 1
