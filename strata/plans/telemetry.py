@@ -112,9 +112,12 @@ def telemetry_cleaned(raw: DataFrame, temperature_f: Bounds = (TEMP_LOW_F, TEMP_
     """Valid readings in Celsius, one row per (device_id, timestamp): the latest delivery.
 
     The dedup key includes the timestamp, so the hub device that sends a tenth
-    of all rows still spreads over many shuffle partitions.
+    of all rows still spreads over many shuffle partitions. Few readings are sent
+    twice: rows are shuffled first and sorted once, since sorting before the
+    shuffle too would hold every scanned file split in memory and drop little.
     """
-    return keep_latest(to_celsius(valid_readings(raw, temperature_f, humidity)), ["device_id", "timestamp"], cleaned_order())
+    keys = ["device_id", "timestamp"]
+    return keep_latest(to_celsius(valid_readings(raw, temperature_f, humidity)).repartition(*keys), keys, cleaned_order())
 
 
 def hourly_device_stats(cleaned: DataFrame) -> DataFrame:

@@ -37,3 +37,10 @@ def test_dedup_uses_group_limit(spark, data_root):
     raw = spark.read.parquet(f"{data_root}/sf0.001/purchases.parquet")
     plan = _plan(sales.survivors(sales.valid_purchases(raw)))
     assert "WindowGroupLimit" in plan
+
+
+def test_readings_are_sorted_only_after_their_shuffle(spark, data_root):
+    """A sort below the shuffle holds a whole file split in memory."""
+    plan = _plan(telemetry.telemetry_cleaned(spark.read.parquet(f"{data_root}/sf0.001/readings.parquet")))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Sort [" not in plan[plan.index("Exchange hashpartitioning"):]
