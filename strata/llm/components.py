@@ -24,7 +24,8 @@ def components(links: DataFrame) -> DataFrame:
         up = both.where("b > a").join(least, "a").selectExpr("b AS a", "m AS b").distinct()
         root = up.groupBy("a").agg(F.min("b").alias("m"))
         down = up.join(root, "a").where("b <> m").selectExpr("b AS a", "m AS b")
-        now = saved(down.unionByName(root.selectExpr("a", "m AS b")).distinct(), "links")
+        # Links that repeat here are merged by the next pass; the last pass has one for each node.
+        now = saved(down.unionByName(root.selectExpr("a", "m AS b")), "links")
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
@@ -164,33 +164,37 @@ def segments(texts: DataFrame, classes: DataFrame, pairs: DataFrame, frequent: n
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those candidate pairs (``a``, ``b``) that overlap by 80 %.
+    """Those candidate pairs (``a``, ``b``, with the sizes of their sets) that overlap by 80 %.
 
     One fragment after another, counts are summed per pair; a pair whose remaining
     fragments can't make up for what it lacks is not followed further. Pairs that
     merely share a passage end early, since frequent shingles come last.
     """
-    sizes = sets.groupBy("class").agg(F.sum(F.size("shingles")).alias("n"))
-    left = pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b").select("*", F.lit(0).alias("common"), F.col("size_a").alias("rest_a"), F.col("size_b").alias("rest_b"))
+    left = pairs.select("*", F.lit(0).alias("common"), F.col("size_a").alias("rest_a"), F.col("size_b").alias("rest_b"))
     for k in range(FRAGMENTS):
-        left = saved(left, "pairs-left")
+        left = broadcast_if_small(saved(left, "pairs-left") if k else left)
         part = sets.where(F.col("fragment") == k)
-        first = part.toDF("a", "fragment", "in_a").join(broadcast_if_small(left), "a")
-        second = part.toDF("b", "fragment", "in_b").join(broadcast_if_small(left.select("a", "b")), "b")
+        first = part.toDF("a", "fragment", "in_a").join(left, "a")
+        second = part.toDF("b", "fragment", "in_b").join(left.select("a", "b"), "b")
         met = first.drop("fragment").join(second.drop("fragment"), ["a", "b"])
         summed = met.select("a", "b", "size_a", "size_b", (F.col("common") + F.size(F.array_intersect("in_a", "in_b"))).alias("common"), (F.col("rest_a") - F.size("in_a")).alias("rest_a"), (F.col("rest_b") - F.size("in_b")).alias("rest_b"))
         left = summed.where("9 * (common + least(rest_a, rest_b)) >= 4 * (size_a + size_b)")
     return left.select("a", "b")
 
 
+#: What is known of a class under one of its leading shingles.
+GROUPED = ["shingle", "class", "size", "position", "weight"]
+
+
 def different_groups(shared: DataFrame) -> DataFrame:
-    """One leading shingle for each set of classes that share several; ``times`` tells how many.
+    """One leading shingle for each set of classes that share several; ``weight`` is how many a class shares in all.
 
     In the global order the earliest of them stands first in every class, so it allows whatever a later one does.
     """
     who = shared.groupBy("shingle").agg(F.bit_xor(F.xxhash64("class")).alias("h"), F.bit_xor(F.xxhash64("class", F.lit(1))).alias("i"), F.count("*").alias("n"), F.min("position").alias("at"))
     once = who.where("n > 1").groupBy("h", "i", "n").agg(F.min(F.struct("at", "shingle")).alias("first"), F.count("*").alias("times"))
-    return shared.join(once.select(F.col("first.shingle").alias("shingle"), "times"), "shingle")
+    kept = shared.join(once.select(F.col("first.shingle").alias("shingle"), "times"), "shingle")
+    return kept.withColumn("weight", F.sum("times").over(Window.partitionBy("class"))).select(*GROUPED)
 
 
 def merged_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -211,17 +215,22 @@ def grouped_by_root(shared: DataFrame, roots: DataFrame) -> DataFrame:
 
     A class is central if it shares many of its leading shingles: an original is more central than its edited copies.
     """
-    weights = shared.groupBy("class").agg(F.sum("times").alias("weight"))
-    tagged = shared.join(weights, "class").join(roots, F.col("class") == F.col("node"), "left").withColumn("root", F.coalesce("root", "class")).drop("node")
+    tagged = shared.select(*GROUPED).join(roots, F.col("class") == F.col("node"), "left").withColumn("root", F.coalesce("root", "class")).drop("node")
     each = tagged.groupBy("shingle", "root").agg(F.count("*").alias("n"), F.max(F.struct("weight", "class", "size", "position")).alias("hub"))
     main = each.groupBy("shingle").agg(F.max(F.struct("n", "hub", "root")).alias("main"), F.sum("n").alias("members"), F.count("*").alias("roots")).where("roots > 1")
     return tagged.join(main.select("shingle", F.col("main.root").alias("main"), F.col("main.hub").alias("hub"), "members"), "shingle")
 
 
+def distinct_pairs(met: DataFrame) -> DataFrame:
+    """Each pair of the classes ``class`` and ``x`` once, the larger number as ``a``, with the sizes of both sets."""
+    ends = met.select(*(f(F.struct("class", "size"), F.struct(F.col("x").alias("class"), F.col("size_x").alias("size"))).alias(end) for f, end in ((F.greatest, "a"), (F.least, "b"))))
+    return ends.select(F.col("a.class").alias("a"), F.col("b.class").alias("b"), F.col("a.size").alias("size_a"), F.col("b.size").alias("size_b")).distinct()
+
+
 def hub_pairs(groups: DataFrame) -> DataFrame:
     """Every class outside its shingle's main component, with that component's hub."""
-    outside = groups.where("root <> main").withColumns({"size_x": F.col("hub.size"), "position_x": F.col("hub.position")})
-    return outside.where(FITS).selectExpr("greatest(class, hub.class) AS a", "least(class, hub.class) AS b").distinct()
+    outside = groups.where("root <> main").withColumns({"x": F.col("hub.class"), "size_x": F.col("hub.size"), "position_x": F.col("hub.position")})
+    return distinct_pairs(outside.where(FITS))
 
 
 def unconnected_pairs(groups: DataFrame, partners: int | None = None) -> DataFrame:
@@ -235,12 +244,12 @@ def unconnected_pairs(groups: DataFrame, partners: int | None = None) -> DataFra
     slot = lambda *of: F.pmod(F.xxhash64("class", *of), slots)
     outside = groups.where("root <> main").select("shingle", slot("shingle").alias("slot"), F.col("class").alias("x"), F.col("size").alias("size_x"), F.col("position").alias("position_x"), F.col("root").alias("root_x"))
     met = outside.join(groups.withColumn("slot", slot()), ["shingle", "slot"]).where(f"root <> root_x AND (root = main OR x < class) AND {FITS}")
-    return met.selectExpr("greatest(x, class) AS a", "least(x, class) AS b").distinct()
+    return distinct_pairs(met)
 
 
 #: A class outside its group's main component is compared with so many others at first, then with this many times more.
 PARTNERS, MORE_PARTNERS = 32, 8
-#: All unconnected pairs are compared once there are at most so many per row they come from.
+#: All unconnected pairs are compared once there are at most so many per row that the comparison began with.
 FEW_PAIRS = 4
 
 
@@ -266,20 +275,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = saved(documents.groupBy("class").agg(first.alias("first")), "classes")
 
     roots = spark.createDataFrame([], "node long, root long")
-    tried, partners, complete = None, 0, False
+    tried, partners, complete, groups, rows = None, 0, False, shared, 0
     while not complete:
-        groups = saved(grouped_by_root(shared, roots), "unconnected-groups")
+        # Components only grow, so a shingle whose classes are connected or all compared is settled for good.
+        groups = saved(grouped_by_root(groups, roots), "unconnected-groups")
+        outside = groups.groupBy("shingle").agg((F.count_if(F.expr("root <> main")) * F.first("members")).cast("double").alias("pairs"), F.first("members").alias("members"))
+        possible, rows_left, largest = outside.agg(*(F.coalesce(x, F.lit(0)) for x in (F.sum("pairs"), F.sum("members"), F.max("members")))).first()
+        if not rows_left:
+            break
+        rows = rows or rows_left
         if not partners:
-            pairs = hub_pairs(groups)
+            pairs, settled = hub_pairs(groups), 2
         else:
-            outside = groups.groupBy("shingle").agg((F.count_if(F.expr("root <> main")) * F.first("members")).cast("double").alias("pairs"), F.first("members").alias("members"))
-            possible, rows_left, largest = outside.agg(*(F.coalesce(x, F.lit(0)) for x in (F.sum("pairs"), F.sum("members"), F.max("members")))).first()
-            complete = possible <= FEW_PAIRS * rows_left or partners >= largest
-            pairs = unconnected_pairs(groups, None if complete else partners)
+            complete = possible <= FEW_PAIRS * rows or partners >= largest
+            pairs, settled = unconnected_pairs(groups, None if complete else partners), 2 * partners - 1
         pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
         tried = pairs if tried is None else tried.unionByName(pairs)
         if not pairs.isEmpty():
-            roots = merged_roots(roots, saved(linked(pairs, segments(texts, classes, pairs, frequent)), "near-links"))
+            links = saved(linked(pairs, segments(texts, classes, pairs, frequent)), "near-links")
+            roots = roots if links.isEmpty() else merged_roots(roots, links)
+        groups = groups.where(F.col("members") > settled)
         partners = partners * MORE_PARTNERS or PARTNERS
 
     classes = classes.join(roots, F.col("class") == F.col("node"), "left").select("class", "first", F.coalesce("root", "class").alias("root"))

@@ -92,3 +92,20 @@ def test_compared_pairs_grow_in_step_with_a_group_of_near_copies(spark, monkeypa
         pairs.append(0)
         ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).count()
     assert pairs[1] < 7 * pairs[0] and pairs[1] < 50 * 1600
+
+
+def test_settled_shingles_are_not_grouped_again(spark, monkeypatch):
+    rows_grouped = []
+
+    def saved(table, label, save=ngram_join.saved):
+        out = save(table, label)
+        if label == "unconnected-groups":
+            rows_grouped.append(out.count())
+        return out
+
+    monkeypatch.setattr(ngram_join, "saved", saved)
+    # Made-up texts in pairs that share a passage but are no near copies: one comparison settles each pair.
+    rows = [(2 * k + half, f"{text(f'shared {k}', 50)} {text(f'own {k} {half}', 10)}") for half in (0, 1) for k in range(50)]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert all(x.doc == x.component_id for x in found.collect())
+    assert rows_grouped[0] > 0 and sum(rows_grouped[1:]) == 0
