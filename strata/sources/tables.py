@@ -23,9 +23,24 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+#: Stored bytes of a source table per shuffle partition. Sorted rows take many times their Parquet size.
+BYTES_PER_PARTITION = 8 << 20
+SHUFFLES_START_WITH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
 def source_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A named Parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """A named Parquet table ``<folder>/<name>.parquet``.
+
+    Shuffles of the session start with more partitions if the table is large, so
+    that a task's share of a sort does not grow with the table. Adaptive
+    execution joins partitions that turn out small.
+    """
+    table = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    stored = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    needed = stored // BYTES_PER_PARTITION
+    if needed > int(spark.conf.get(SHUFFLES_START_WITH, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(SHUFFLES_START_WITH, str(needed))
+    return table
 
 
 def _qualified(spark: SparkSession, path: str) -> str:

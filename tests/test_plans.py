@@ -1,7 +1,10 @@
 """Physical plan checks: pushdown, pruning, no Python in the hot path, no
 single-partition window over a whole table."""
 
+import re
+
 from strata.plans import sales, staff, telemetry
+from strata.sources import tables
 
 
 def _plan(df):
@@ -44,3 +47,14 @@ def test_readings_are_sorted_only_after_their_shuffle(spark, data_root):
     plan = _plan(telemetry.telemetry_cleaned(spark.read.parquet(f"{data_root}/sf0.001/readings.parquet")))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Sort [" not in plan[plan.index("Exchange hashpartitioning"):]
+
+
+def test_shuffles_start_with_more_partitions_for_a_larger_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "BYTES_PER_PARTITION", 1000)
+    spark.range(20_000).write.parquet(f"{scratch}/numbers.parquet")
+    before = spark.conf.get(tables.SHUFFLES_START_WITH, None)
+    try:
+        plan = _plan(tables.source_table(spark, scratch, "numbers").repartition("id"))
+        assert int(re.search(r"hashpartitioning\(id#\d+L, (\d+)\)", plan)[1]) >= 50
+    finally:
+        spark.conf.unset(tables.SHUFFLES_START_WITH) if before is None else spark.conf.set(tables.SHUFFLES_START_WITH, before)
