@@ -3,6 +3,9 @@ single-partition window over a whole table."""
 
 import re
 
+from pyspark.sql import functions as F
+
+from strata.functions import rounded_mean
 from strata.plans import sales, staff, telemetry
 from strata.sources import tables
 
@@ -58,3 +61,14 @@ def test_shuffles_start_with_more_partitions_for_a_larger_table(spark, scratch,
         assert int(re.search(r"hashpartitioning\(id#\d+L, (\d+)\)", plan)[1]) >= 50
     finally:
         spark.conf.unset(tables.SHUFFLES_START_WITH) if before is None else spark.conf.set(tables.SHUFFLES_START_WITH, before)
+
+
+def test_cleaned_readings_of_an_hour_share_a_partition(spark, data_root):
+    plan = _plan(telemetry.telemetry_cleaned(spark.read.parquet(f"{data_root}/sf0.001/readings.parquet")))
+    assert re.search(r"hashpartitioning\(device_id#\d+, __hour#\d+", plan)
+
+
+def test_means_make_no_decimal_for_every_row(spark):
+    plan = _plan(spark.range(9).groupBy("id").agg(rounded_mean(F.col("id").cast("double"))))
+    assert "partial_sum" in plan
+    assert not re.search(r"partial_sum\([^\n]*as decimal[^\n]*partial_count", plan)
