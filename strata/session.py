@@ -9,12 +9,14 @@ from pyspark.sql import SparkSession
 
 #: Settings every job assumes. Calendar dates and hour buckets are UTC, and
 #: adaptive execution re-plans joins (broadcast only below a measured size),
-#: coalesces small shuffle partitions and splits skewed join partitions.
+#: coalesces small shuffle partitions and splits skewed join partitions. Long lists
+#: of landing files are looked up by a few tasks, not by one task for every file.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import rounded_mean
 from strata.plans import sales, staff, telemetry
+from strata.session import use_job_settings
 from strata.sources import tables
 
 
@@ -72,3 +73,18 @@ def test_means_make_no_decimal_for_every_row(spark):
     plan = _plan(spark.range(9).groupBy("id").agg(rounded_mean(F.col("id").cast("double"))))
     assert "partial_sum" in plan
     assert not re.search(r"partial_sum\([^\n]*as decimal[^\n]*partial_count", plan)
+
+
+def test_long_file_lists_take_few_tasks(spark, tmp_path):
+    use_job_settings(spark)
+    for i in range(100):
+        (tmp_path / f"{i}.txt").write_text("line")
+    spark.sparkContext.setJobGroup("lookup", "files")
+    try:
+        found = spark.read.text([f"{tmp_path}/{i}.txt" for i in range(100)])
+        tracker = spark.sparkContext.statusTracker()
+        stages = [s for job in tracker.getJobIdsForGroup("lookup") for s in tracker.getJobInfo(job).stageIds]
+        assert stages and all(tracker.getStageInfo(s).numTasks <= 64 for s in stages)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found.count() == 100
