@@ -23,9 +23,11 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
-#: Stored bytes of a source table per shuffle partition. Sorted rows take many times their Parquet size.
-BYTES_PER_PARTITION = 8 << 20
+#: Stored bytes of a source table per shuffle partition. Sorted rows take up to forty times their Parquet size.
+BYTES_PER_PARTITION = 4 << 20
 SHUFFLES_START_WITH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+#: Adaptive execution joins partitions up to this size as shuffled, which is a tenth of their size when sorted.
+JOINED_UP_TO = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
 
 
 def source_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,13 +35,14 @@ def source_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     Shuffles of the session start with more partitions if the table is large, so
     that a task's share of a sort does not grow with the table. Adaptive
-    execution joins partitions that turn out small.
+    execution joins partitions that turn out small, but not back to large ones.
     """
     table = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     stored = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     needed = stored // BYTES_PER_PARTITION
     if needed > int(spark.conf.get(SHUFFLES_START_WITH, None) or spark.conf.get("spark.sql.shuffle.partitions")):
         spark.conf.set(SHUFFLES_START_WITH, str(needed))
+        spark.conf.set(*JOINED_UP_TO)
     return table
 
 

@@ -64,6 +64,21 @@ def test_shuffles_start_with_more_partitions_for_a_larger_table(spark, scratch,
         spark.conf.unset(tables.SHUFFLES_START_WITH) if before is None else spark.conf.set(tables.SHUFFLES_START_WITH, before)
 
 
+def test_partitions_of_a_large_table_are_not_joined_to_large_ones(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "BYTES_PER_PARTITION", 100)
+    spark.range(20_000).write.parquet(f"{scratch}/numbers.parquet")
+    names = [tables.SHUFFLES_START_WITH, "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    before = {name: spark.conf.get(name, None) for name in names}
+    for name in names:
+        spark.conf.unset(name)
+    try:
+        tables.source_table(spark, scratch, "numbers")
+        assert spark.conf.get(names[1]) == "16m"
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def test_cleaned_readings_of_an_hour_share_a_partition(spark, data_root):
     plan = _plan(telemetry.telemetry_cleaned(spark.read.parquet(f"{data_root}/sf0.001/readings.parquet")))
     assert re.search(r"hashpartitioning\(device_id#\d+, __hour#\d+", plan)
