@@ -90,6 +90,11 @@ def test_means_make_no_decimal_for_every_row(spark):
     assert not re.search(r"partial_sum\([^\n]*as decimal[^\n]*partial_count", plan)
 
 
+def test_means_of_ordinary_sums_are_divided_as_longs(spark):
+    plan = _plan(spark.range(9).groupBy("id").agg(rounded_mean(F.col("id").cast("double"))))
+    assert re.search(r"abs\(\(\(sum\([^\n]*\* 1000000000\) \+ sum\(", plan)
+
+
 def test_long_file_lists_take_few_tasks(spark, tmp_path):
     use_job_settings(spark)
     for i in range(100):
